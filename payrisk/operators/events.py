@@ -31,12 +31,19 @@ def events_as_transactions(events: DataFrame) -> DataFrame:
     shift abroad when the props field k is below 2, device by user."""
     k = F.get_json_object(F.col("props"), "$.k").try_cast("int")
     shift = F.when(k < 2, F.lit(1) + F.pmod(F.col("event_id"), F.lit(4))).otherwise(F.lit(0))
-    country = F.element_at(
-        F.array(*[F.lit(c) for c in COUNTRIES]),
-        (F.lit(1) + F.pmod(F.col("user_id") + shift, F.lit(5))).cast("int"),
+    known = F.col("user_id").isNotNull()
+    country = F.when(
+        known,
+        F.element_at(
+            F.array(*[F.lit(c) for c in COUNTRIES]),
+            (F.lit(1) + F.pmod(F.col("user_id") + shift, F.lit(5))).cast("int"),
+        ),
     )
-    device = F.element_at(
-        F.array(*[F.lit(d) for d in DEVICES]), (F.lit(1) + F.pmod(F.col("user_id"), F.lit(3))).cast("int")
+    device = F.when(
+        known,
+        F.element_at(
+            F.array(*[F.lit(d) for d in DEVICES]), (F.lit(1) + F.pmod(F.col("user_id"), F.lit(3))).cast("int")
+        ),
     )
     return events.select(
         F.col("event_id").cast("string").alias("transaction_id"),
@@ -71,7 +78,7 @@ def score_all_rows(tx: DataFrame, p: ScoringParams) -> DataFrame:
             (from_units(F.col("su")) / F.when(F.col("nu") > 0, F.col("nu"))).alias("avg_amount"),
         )
     )
-    scored = w.join(mu, w["user_id"].eqNullSafe(mu["user_id"]), "left").select(
-        w["user_id"], "window_start", "window_end", "tx_count", "sum_amount", "avg_amount", *signal_columns(p)
+    scored = w.join(mu, "user_id", "left").select(
+        "user_id", "window_start", "window_end", "tx_count", "sum_amount", "avg_amount", *signal_columns(p)
     )
     return scored.withColumn("risk_level", risk_level(F.col("fraud_probability"), p))
