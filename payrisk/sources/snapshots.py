@@ -137,3 +137,19 @@ def read_all_versions(spark: SparkSession, table: str, schema: str) -> DataFrame
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def publish_dir(spark: SparkSession, staging: str, final: str) -> str:
+    """Makes a fully written staging folder visible under its final name with
+    one rename (atomic on HDFS and local file systems)."""
+    fs, src = _hadoop_fs(spark, staging)
+    dst = spark._jvm.org.apache.hadoop.fs.Path(final)
+    if not fs.rename(src, dst):
+        raise IOError(f"could not publish {staging} as {final}")
+    return final
+
+
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        fs.mkdirs(jpath)

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.sources.snapshots import exists
+from payrisk.sources.snapshots import ensure_dir, exists, publish_dir
 from payrisk.sources.tables import MESSAGE_FIELDS, ddl
 
 MESSAGE_SCHEMA = ddl(MESSAGE_FIELDS)
@@ -71,26 +71,35 @@ class FileTopic:
     a temporary subfolder that the file source ignores.
     """
 
-    def __init__(self, root: str, name: str = "card-payments"):
+    def __init__(self, root: str, name: str = "card-payments", fields=MESSAGE_FIELDS):
         self.root = root.rstrip("/")
         self.name = name
+        self.fields = list(fields)
+        self.schema = ddl(self.fields)
 
     def produce(self, records: DataFrame) -> str:
-        """Append records (columns of MESSAGE_SCHEMA) as one committed batch."""
-        path = f"{self.root}/batch-{uuid.uuid4().hex[:12]}"
-        records.select(*[c for c, _ in MESSAGE_FIELDS]).write.mode("errorifexists").parquet(path)
-        return path
+        """Append records (the topic's columns) as one committed batch.
+
+        The files are written under a hidden staging name, which the file
+        source skips, and published by one directory rename, so a reader sees
+        either none or all of a batch.
+        """
+        token = uuid.uuid4().hex[:12]
+        staging = f"{self.root}/_staging-{token}"
+        records.select(*[c for c, _ in self.fields]).write.mode("errorifexists").parquet(staging)
+        return publish_dir(records.sparkSession, staging, f"{self.root}/batch-{token}")
 
     def stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+        ensure_dir(spark, self.root)
+        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(self.root)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not exists(spark, self.root):
-            return spark.createDataFrame([], MESSAGE_SCHEMA)
-        return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(self.root)
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.root)
 
 
 def as_records(payloads: DataFrame, topic: str, value_col: str = "value") -> DataFrame:
