@@ -77,30 +77,45 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", "timestamp", utf8_text(F.col("value")).alias("payload"))
 
 
-def _parsed_fields(payload: F.Column) -> list[F.Column]:
-    """The nine payload fields; NULL when the payload is not one JSON object
-    or a field is missing, null or of another JSON type."""
-    obj = is_json_object(payload)
-    parsed = F.from_json(payload, PAYLOAD_SCHEMA)
+def _parse_stage(df: DataFrame, payload: str, keep: list[str]) -> DataFrame:
+    """Parses each payload once.
+
+    The object test, the typed struct and the field-type checks come out of
+    one generator (inline of a one-row array), so they are computed once per
+    message. Filters on the parsed fields (validity, reject reasons) stop at
+    the generator; pushed into a projection instead, they would inline and
+    re-run the parse for every field they read.
+    """
+    text = F.col(payload)
+    checks = [json_string_field(text, name).alias(f"_s_{name}") for name in [*STRING_FIELDS, "amount"]]
+    parsed = F.struct(is_json_object(text).alias("_obj"), F.from_json(text, PAYLOAD_SCHEMA).alias("_j"), *checks)
+    return df.select(*keep, F.inline(F.array(parsed)))
+
+
+def _field_columns() -> list[F.Column]:
+    """The nine payload fields from _parse_stage; NULL when the payload is not
+    one JSON object or a field is missing, null or of another JSON type."""
     cols = []
     for name in FIELDS:
-        value = parsed.getField(name)
+        value = F.col(f"_j.{name}")
         if name in STRING_FIELDS:
-            value = F.when(json_string_field(payload, name), value)
+            value = F.when(F.col(f"_s_{name}"), value)
         elif name == "amount":
             # A quoted "NaN" or "Infinity" is a string, not a number.
-            value = F.when(~json_string_field(payload, name), value)
-        cols.append(F.when(obj, value).alias(name))
+            value = F.when(~F.col("_s_amount"), value)
+        cols.append(F.when(F.col("_obj"), value).alias(name))
     return cols
 
 
+def _parsed(messages: DataFrame, keep: list[str]) -> DataFrame:
+    decoded = messages.select(*keep, utf8_text(F.col("value")).alias("payload"))
+    return _parse_stage(decoded, "payload", keep + ["payload"]).select(*keep, "payload", "_obj", *_field_columns())
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message, redeliveries kept: position, the nine fields, event_time."""
-    payload = utf8_text(F.col("value"))
-    return (
-        messages.select("partition", "offset", payload.alias("_payload"))
-        .select("partition", "offset", *_parsed_fields(F.col("_payload")))
-        .withColumn("event_time", event_time(F.col("timestamp")))
+    return _parsed(messages, ["partition", "offset"]).select(
+        "partition", "offset", *FIELDS, event_time(F.col("timestamp")).alias("event_time")
     )
 
 
@@ -113,26 +128,19 @@ def ingest_messages(messages: DataFrame) -> DataFrame:
 
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Valid messages with their source position and broker time."""
-    payload = utf8_text(F.col("value"))
-    parsed = messages.select(
-        "partition", "offset", F.col("timestamp").alias("broker_time"), payload.alias("_payload")
-    ).select("partition", "offset", "broker_time", *_parsed_fields(F.col("_payload")))
-    ts = event_time(F.col("timestamp"))
-    return parsed.withColumn("event_time", ts).where(
-        is_valid(F.col("user_id"), F.col("event_time"), F.col("amount"))
-    )
+    parsed = _parsed(messages.withColumnRenamed("timestamp", "broker_time"), ["partition", "offset", "broker_time"])
+    return parsed.select(
+        "partition", "offset", "broker_time", *FIELDS, event_time(F.col("timestamp")).alias("event_time")
+    ).where(is_valid(F.col("user_id"), F.col("event_time"), F.col("amount")))
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Messages failing validation, with the payload text and first reason."""
-    payload = utf8_text(F.col("value"))
-    base = messages.select("partition", "offset", payload.alias("payload"))
-    fields = base.select("partition", "offset", "payload", *_parsed_fields(F.col("payload")))
-    ts = event_time(F.col("timestamp"))
-    reason = F.when(~is_json_object(F.col("payload")), F.lit("payload")).otherwise(
-        reject_reason(F.col("user_id"), ts, F.col("amount"))
+    parsed = _parsed(messages, ["partition", "offset"]).withColumn("event_time", event_time(F.col("timestamp")))
+    reason = F.when(~F.col("_obj"), F.lit("payload")).otherwise(
+        reject_reason(F.col("user_id"), F.col("event_time"), F.col("amount"))
     )
-    return fields.select("partition", "offset", "payload", reason.alias("reason")).where(
+    return parsed.select("partition", "offset", "payload", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
@@ -171,25 +179,25 @@ def roundtrip_differences(payments: DataFrame) -> DataFrame:
     differing field. Empty for a correct encoding."""
     valid = valid_payments(payments)
     value = F.to_json(payload_struct(valid), {"ignoreNullFields": "false"})
-    both = valid.select(
-        *[F.col(c).alias(f"o_{c}") for c in FIELDS],
-        F.col("event_time").alias("o_event_time"),
-        F.struct(*_parsed_fields(value)).alias("p"),
-    ).select("*", event_time(F.col("p.timestamp")).alias("p_event_time"))
+    originals = [F.col(c).alias(f"o_{c}") for c in [*FIELDS, "event_time"]]
+    encoded = valid.select(*originals, value.alias("_value"))
+    keep = [f"o_{c}" for c in [*FIELDS, "event_time"]]
+    parsed = _parse_stage(encoded, "_value", keep).select(*keep, *_field_columns())
+    both = parsed.withColumn("p_event_time", event_time(F.col("timestamp")))
     checks = [
-        ("transaction_id", F.col("o_transaction_id"), F.col("p.transaction_id")),
-        ("user_id", F.col("o_user_id"), F.col("p.user_id").cast("bigint")),
+        ("transaction_id", F.col("o_transaction_id"), F.col("transaction_id")),
+        ("user_id", F.col("o_user_id"), F.col("user_id").cast("bigint")),
         ("event_time", F.col("o_event_time"), F.col("p_event_time")),
-        ("amount", F.col("o_amount"), F.col("p.amount")),
-        ("currency", F.col("o_currency"), F.col("p.currency")),
-        ("country", F.col("o_country"), F.col("p.country")),
-        ("device", F.col("o_device"), F.col("p.device")),
-        ("merchant", F.col("o_merchant"), F.col("p.merchant")),
-        ("is_fraud_simulated", F.col("o_is_fraud_simulated"), F.col("p.is_fraud_simulated")),
+        ("amount", F.col("o_amount"), F.col("amount")),
+        ("currency", F.col("o_currency"), F.col("currency")),
+        ("country", F.col("o_country"), F.col("country")),
+        ("device", F.col("o_device"), F.col("device")),
+        ("merchant", F.col("o_merchant"), F.col("merchant")),
+        ("is_fraud_simulated", F.col("o_is_fraud_simulated"), F.col("is_fraud_simulated")),
     ]
     first = None
-    for name, original, parsed in reversed(checks):
-        differs = ~original.eqNullSafe(parsed)
+    for name, original, parsed_value in reversed(checks):
+        differs = ~original.eqNullSafe(parsed_value)
         first = F.when(differs, F.lit(name)) if first is None else F.when(differs, F.lit(name)).otherwise(first)
     return both.select(F.col("o_transaction_id").alias("transaction_id"), first.alias("field")).where(
         F.col("field").isNotNull()

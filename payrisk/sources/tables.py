@@ -83,14 +83,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fields) -> DataF
     return _typed(spark.read.parquet(table_path(tables_dir, name)), fields)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that has fewer partitions than the cluster has cores.
+
+    Text parsing is the costly step for payments and messages. A table
+    stored as a few large row groups scans in a few tasks, and without this
+    the parsing would run in those tasks alone. A large table already scans in
+    at least as many tasks as there are cores and is returned unchanged, so
+    no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat payment export, in file (arrival) order."""
-    return read_table(spark, tables_dir, "payments", PAYMENT_FIELDS)
+    return spread(read_table(spark, tables_dir, "payments", PAYMENT_FIELDS))
 
 
 def payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retained payment topic, one row per delivered message."""
-    return read_table(spark, tables_dir, "payment_messages", MESSAGE_FIELDS)
+    return spread(read_table(spark, tables_dir, "payment_messages", MESSAGE_FIELDS))
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
