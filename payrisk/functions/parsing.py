@@ -67,3 +67,18 @@ def is_json_object(text: Column) -> Column:
 def json_string_field(text: Column, name: str) -> Column:
     """True when the payload's field `name` is sent as a JSON string."""
     return text.rlike('"' + name + r'"\s*:\s*"')
+
+
+def interval_seconds(text: str) -> int:
+    """'1 minute', '2 minutes', '1 day', ... as a number of seconds."""
+    amount, unit = text.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(amount) * scale
+
+
+def tumbling_start(ts: Column, seconds: int) -> Column:
+    """Start of the epoch-aligned window of `seconds` holding ts (UTC
+    minutes and midnights for minute and day windows); NULL for NULL ts."""
+    width = F.lit(seconds * 1_000_000)
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, width))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.money import from_units, to_units
 from payrisk.functions.parsing import is_finite
-from payrisk.operators.scoring import signal_columns
-from payrisk.functions.signals import risk_level
+from payrisk.operators.scoring import score_with_mu
+from payrisk.operators.windows import windows_with_baseline
 from payrisk.params import ScoringParams
 
 # The five countries of the payment traffic and the three device kinds, in
@@ -61,24 +61,17 @@ def events_as_transactions(events: DataFrame) -> DataFrame:
 def score_all_rows(tx: DataFrame, p: ScoringParams) -> DataFrame:
     """Scores every row with an event time: tx_count counts all of them, sums
     and means use the non-NULL amounts, and mu is the mean amount of all the
-    user's rows."""
+    user's rows (those without an event time included)."""
     units = F.when(is_finite(F.col("amount")), to_units(F.col("amount")))
-    base = tx.select("user_id", "event_time", units.alias("u"))
-    mu = base.groupBy("user_id").agg((from_units(F.sum("u")) / F.count("u")).alias("mu"))
-    w = (
-        base.where(F.col("event_time").isNotNull())
-        .groupBy("user_id", F.window("event_time", p.window).alias("w"))
-        .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("u").alias("su"), F.count("u").alias("nu"))
-        .select(
-            "user_id",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "tx_count",
-            from_units(F.col("su")).alias("sum_amount"),
-            (from_units(F.col("su")) / F.when(F.col("nu") > 0, F.col("nu"))).alias("avg_amount"),
-        )
+    w = windows_with_baseline(tx.select("user_id", "event_time", "amount"), p.window, amount_units=units)
+    windows = w.select(
+        "user_id",
+        "window_start",
+        "window_end",
+        "tx_count",
+        from_units(F.col("sum_units")).alias("sum_amount"),
+        (from_units(F.col("sum_units")) / F.when(F.col("n_units") > 0, F.col("n_units"))).alias("avg_amount"),
+        # A NULL user has no baseline.
+        F.when(F.col("user_id").isNotNull(), F.col("mu")).alias("mu"),
     )
-    scored = w.join(mu, "user_id", "left").select(
-        "user_id", "window_start", "window_end", "tx_count", "sum_amount", "avg_amount", *signal_columns(p)
-    )
-    return scored.withColumn("risk_level", risk_level(F.col("fraud_probability"), p))
+    return score_with_mu(windows, p)

@@ -68,11 +68,10 @@ def signal_columns(p: ScoringParams, mu: str = "mu") -> list[F.Column]:
     ]
 
 
-def score(windows: DataFrame, baseline: DataFrame, p: ScoringParams, keep: list[str] | None = None) -> DataFrame:
-    """Scores every window; baseline holds (user_id, mu), users missing from
-    it score as cold starts (amount signal 0, ratio 1)."""
-    joined = windows.join(baseline, "user_id", "left")
-    scored = joined.select(
+def score_with_mu(windows: DataFrame, p: ScoringParams, keep: list[str] | None = None) -> DataFrame:
+    """Scores windows that already carry their user's baseline in column mu
+    (NULL for a cold start: amount signal 0, ratio 1)."""
+    scored = windows.select(
         "user_id", "window_start", "window_end", "tx_count", "sum_amount", "avg_amount",
         *signal_columns(p), *(keep or []),
     )
@@ -81,6 +80,12 @@ def score(windows: DataFrame, baseline: DataFrame, p: ScoringParams, keep: list[
     )
 
 
+def score(windows: DataFrame, baseline: DataFrame, p: ScoringParams, keep: list[str] | None = None) -> DataFrame:
+    """Scores every window; baseline holds (user_id, mu), users missing from
+    it score as cold starts (amount signal 0, ratio 1)."""
+    return score_with_mu(windows.join(baseline, "user_id", "left"), p, keep)
+
+
 def score_windows(windows: DataFrame, profiles: DataFrame, p: ScoringParams) -> DataFrame:
     """Scores windows against the stored profile means (the streaming and
     backfill path)."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.money import exact_sum, from_units
+from payrisk.functions.parsing import interval_seconds, tumbling_start
 
 WINDOW_COLUMNS = ["user_id", "window_start", "window_end", "tx_count", "sum_amount", "avg_amount"]
 
@@ -46,3 +47,53 @@ def finish_windows(units: DataFrame) -> DataFrame:
 def velocity_windows(tx: DataFrame, window: str = "1 minute") -> DataFrame:
     """The six window columns for valid transactions."""
     return finish_windows(window_units(tx, window)).select(*WINDOW_COLUMNS)
+
+
+def windows_with_baseline(
+    tx: DataFrame,
+    window: str = "1 minute",
+    time_col: str = "event_time",
+    amount_units=None,
+    extra_aggs: list | None = None,
+) -> DataFrame:
+    """Per-window unit sums plus each user's baseline mean mu over all rows.
+
+    One aggregation by (user_id, window), then a window function over
+    user_id on its result: mu needs no second scan and no join. The
+    aggregation shuffle is keyed by (user, window), so a busy user's rows
+    spread over many reducers; the window function then sees one row per
+    window of a user, at most the time span over the window length (43,200
+    one-minute windows a month), whatever the user's share of the rows.
+
+    Rows without an event time fall in no window but count in mu.
+    amount_units is the integer-unit amount (default: every row's amount);
+    rows with a NULL unit are left out of sums and of n_units.
+    """
+    from pyspark.sql import Window
+
+    from payrisk.functions.money import to_units
+
+    units = amount_units if amount_units is not None else to_units(F.col("amount"))
+    seconds = interval_seconds(window)
+    grouped = (
+        tx.select(
+            "user_id",
+            tumbling_start(F.col(time_col), seconds).alias("window_start"),
+            units.alias("_u"),
+            *[c for c in tx.columns if c != "user_id"],
+        )
+        .groupBy("user_id", "window_start")
+        .agg(
+            F.count(F.lit(1)).alias("tx_count"),
+            F.sum("_u").alias("sum_units"),
+            F.count("_u").alias("n_units"),
+            *(extra_aggs or []),
+        )
+    )
+    per_user = Window.partitionBy("user_id")
+    mu = from_units(F.sum("sum_units").over(per_user)) / F.sum("n_units").over(per_user)
+    return (
+        grouped.withColumn("mu", mu)
+        .where(F.col("window_start").isNotNull())
+        .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS"))
+    )

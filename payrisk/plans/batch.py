@@ -14,9 +14,10 @@ from payrisk.operators.scoring import (
     attach_profiles,
     input_baseline,
     score,
+    score_with_mu,
     stored_baseline,
 )
-from payrisk.operators.windows import WINDOW_COLUMNS, finish_windows, window_units
+from payrisk.operators.windows import WINDOW_COLUMNS, finish_windows, window_units, windows_with_baseline
 from payrisk.params import DAILY, DEFAULT, SENSITIVE, STREAM, ScoringParams
 from payrisk.sources import snapshots, tables
 from payrisk.sources.topic import FileTopic, as_records
@@ -143,8 +144,8 @@ def deviation_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _self_baseline_scores(spark: SparkSession, tables_dir: str, p: ScoringParams) -> DataFrame:
     """Scores with each user's baseline taken as their mean over the input."""
-    units = window_units(_valid_payments(spark, tables_dir), p.window)
-    return score(finish_windows(units), input_baseline(units), p)
+    units = windows_with_baseline(_valid_payments(spark, tables_dir), p.window)
+    return score_with_mu(finish_windows(units), p)
 
 
 def risk_scores_default(spark: SparkSession, tables_dir: str) -> DataFrame:
