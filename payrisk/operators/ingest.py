@@ -47,26 +47,30 @@ PAYLOAD_SCHEMA = T.StructType(
 # ---------------------------------------------------------------- payments
 
 
+def _with_event_time(payments: DataFrame) -> DataFrame:
+    """The nine columns plus event_time, parsed once per row: it comes out of
+    a generator, so the validity filters above stop there instead of being
+    pushed into the scan with the parse inlined into them."""
+    ts = event_time(F.col("timestamp"))
+    return payments.select(*FIELDS, F.inline(F.array(F.struct(ts.alias("event_time")))))
+
+
 def parse_payments(payments: DataFrame) -> DataFrame:
     """Every export row, as given, plus event_time and valid."""
-    ts = event_time(F.col("timestamp"))
-    return payments.select(
-        *FIELDS,
-        ts.alias("event_time"),
-        is_valid(F.col("user_id"), ts, F.col("amount")).alias("valid"),
-    )
+    typed = _with_event_time(payments)
+    return typed.withColumn("valid", is_valid(F.col("user_id"), F.col("event_time"), F.col("amount")))
 
 
 def valid_payments(payments: DataFrame) -> DataFrame:
     """Rows scoring may use (see parsing.is_valid), repeats kept."""
-    return parse_payments(payments).where("valid").drop("valid")
+    return _with_event_time(payments).where(is_valid(F.col("user_id"), F.col("event_time"), F.col("amount")))
 
 
 def payment_rejects(payments: DataFrame) -> DataFrame:
     """Rows scoring must not use, with the first reason each fails."""
-    ts = event_time(F.col("timestamp"))
-    reason = reject_reason(F.col("user_id"), ts, F.col("amount"))
-    return payments.select(*FIELDS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    typed = _with_event_time(payments)
+    reason = reject_reason(F.col("user_id"), F.col("event_time"), F.col("amount"))
+    return typed.select(*FIELDS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------- messages

@@ -86,7 +86,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fields) -> DataF
 def spread(df: DataFrame) -> DataFrame:
     """Spreads a scan that has fewer partitions than the cluster has cores.
 
-    JSON parsing is the costly step for messages. A table
+    Text parsing (JSON payloads, event times) is the costly step. A table
     stored as a few large row groups scans in a few tasks, and without this
     the parsing would run in those tasks alone. A large table already scans in
     at least as many tasks as there are cores and is returned unchanged, so
@@ -100,7 +100,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat payment export, in file (arrival) order."""
-    return read_table(spark, tables_dir, "payments", PAYMENT_FIELDS)
+    return spread(read_table(spark, tables_dir, "payments", PAYMENT_FIELDS))
 
 
 def payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
