@@ -37,7 +37,7 @@ def _stored_profiles(tables_dir: str):
 
 
 def replay_topic(spark: SparkSession, tables_dir: str, job: str, queries, merge_base: bool = True,
-                 stop_after: int | None = None) -> RiskStreamApp:
+                 stop_after: int | None = None, alerts: bool = False) -> RiskStreamApp:
     """Runs the application over the stored topic, step by step.
 
     With stop_after=k the application is stopped after k steps and started
@@ -48,7 +48,8 @@ def replay_topic(spark: SparkSession, tables_dir: str, job: str, queries, merge_
     messages = tables.payment_messages(spark, tables_dir)
     tagged, steps = segments_by_time(messages, "timestamp", REPLAY_SPAN_SECONDS)
     app = RiskStreamApp(spark, root, lambda: topic.stream(spark), _stored_profiles(tables_dir),
-                        queries=queries, merge_base=merge_base)
+                        queries=queries, merge_base=merge_base, alerts=alerts,
+                        state_partitions=spark.sparkContext.defaultParallelism)
     first, rest = (steps, []) if stop_after is None else (steps[:stop_after], steps[stop_after:])
     app.start()
     try:
@@ -81,7 +82,7 @@ def stream_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MEDIUM and HIGH windows, each raised once when its window closes."""
-    return replay_topic(spark, tables_dir, "stream_risk_alerts", ["scoring"]).alerts()
+    return replay_topic(spark, tables_dir, "stream_risk_alerts", ["scoring"], alerts=True).alerts()
 
 
 def stream_running_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,17 +69,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def _committed(spark: SparkSession, table: str) -> dict[int, str]:
-    """version -> the first committed directory of that version."""
+    """version -> the first committed directory of that version (one glob for
+    the commit markers of all versions)."""
+    fs, _ = _hadoop_fs(spark, table)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/v=*/_SUCCESS")
+    statuses = fs.globStatus(pattern)
+    names = sorted(st.getPath().getParent().getName() for st in (statuses or []))
     out: dict[int, str] = {}
-    for name in sorted(list_children(spark, table)):
+    for name in names:
         m = _VERSION_DIR.match(name)
-        if not m:
-            continue
-        version = int(m.group(1))
-        if version in out:
-            continue
-        if exists(spark, f"{table}/{name}/_SUCCESS"):
-            out[version] = f"{table}/{name}"
+        if m and int(m.group(1)) not in out:
+            out[int(m.group(1))] = f"{table}/{name}"
     return out
 
 
@@ -153,3 +153,25 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         fs.mkdirs(jpath)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file (a marker or a scalar) from the driver."""
+    fs, jpath = _hadoop_fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
