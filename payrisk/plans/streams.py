@@ -18,7 +18,7 @@ from payrisk.operators.windows import WINDOW_COLUMNS
 from payrisk.params import STREAM
 from payrisk.sources import snapshots, tables
 from payrisk.sources.tables import PAYMENT_FIELDS
-from payrisk.sources.topic import FileTopic
+from payrisk.sources.topic import MESSAGE_SCHEMA, FileTopic
 from payrisk.streaming.app import RiskStreamApp
 from payrisk.streaming.replay import run_steps, segments_by_position, segments_by_time
 from payrisk.streaming.sinks import WindowSink
@@ -122,8 +122,27 @@ def stream_profile_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic landed as typed rows (valid) and quarantined (invalid)."""
-    return replay_topic(spark, tables_dir, "ingest_payment_messages", ["ingest"]).ingested()
+    """The topic landed as typed rows (valid) and quarantined (invalid).
+
+    Landing does not depend on batch boundaries, so the stored topic file is
+    streamed as it is (no replay in steps), up to what is available now; the
+    checkpoint makes a restarted run resume without losing or repeating a
+    message."""
+    root = snapshots.new_run_dir(spark, "ingest_payment_messages")
+    source = (
+        spark.readStream.schema(MESSAGE_SCHEMA)
+        .option("pathGlobFilter", "payment_messages.parquet")
+        .parquet(tables_dir)
+    )
+    app = RiskStreamApp(spark, root, lambda: source, _stored_profiles(tables_dir), queries=["ingest"],
+                        trigger={"availableNow": True})
+    app.start()
+    try:
+        for q in app.queries:
+            q.awaitTermination()
+    finally:
+        app.stop()
+    return app.ingested()
 
 
 def stream_payment_export_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

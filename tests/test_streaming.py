@@ -127,3 +127,16 @@ def test_replayed_batch_is_skipped(spark, root):
     sink(windows, 0)
     from payrisk.streaming.sinks import SCORE_SCHEMA_INT
     assert snapshots.read_all_versions(spark, f"{root}/scores", SCORE_SCHEMA_INT).count() == 1
+
+
+def test_ingest_lands_every_message_once(spark, data_dir):
+    from payrisk.operators import ingest
+    from payrisk.plans import streams
+    from payrisk.sources import tables
+
+    tables_dir = f"{data_dir}/sf0.001"
+    out = streams.ingest_payment_messages(spark, tables_dir)
+    expected = ingest.ingest_messages(tables.payment_messages(spark, tables_dir))
+    assert out.count() == expected.count()
+    assert out.exceptAll(expected.select(*out.columns)).count() == 0
+    assert out.select("partition", "offset").distinct().count() == out.count()
