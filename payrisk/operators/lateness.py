@@ -53,3 +53,18 @@ def message_lateness(
         _seconds_between(prior, F.col("event_time")).alias("lag_seconds"),
         F.coalesce(late, F.lit(False)).alias("late"),
     )
+
+
+def lateness_summary(per_message: DataFrame) -> DataFrame:
+    """Per UTC day of event time and topic partition: messages, how many
+    were late for the window watermark, and the median and 99th percentile
+    of the delivery delay. Approximate percentiles merge map-side, so a busy
+    day is never gathered into one task."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / F.lit(86400)).cast("int"))
+    return per_message.groupBy(day.alias("day"), "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("late").alias("late_messages"),
+        F.percentile_approx("delay_seconds", 0.5, 10000).alias("delay_p50_seconds"),
+        F.percentile_approx("delay_seconds", 0.99, 10000).alias("delay_p99_seconds"),
+        F.max("delay_seconds").alias("delay_max_seconds"),
+    )

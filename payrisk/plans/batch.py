@@ -324,3 +324,10 @@ def injected_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     units = window_units(injected, "1 minute", extra_aggs=extra)
     baseline = stored_baseline(tables.user_profiles(spark, tables_dir))
     return score(finish_windows(units), baseline, DEFAULT, keep=[f"n_{k}" for k in inject.KINDS])
+
+
+def message_lateness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily lateness report of the topic per partition, to size the
+    watermark delay: message counts, late share and delay percentiles."""
+    valid = ingest.valid_messages(tables.payment_messages(spark, tables_dir))
+    return lateness.lateness_summary(lateness.message_lateness(valid))
