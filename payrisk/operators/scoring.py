@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions import signals as S
-from payrisk.functions.money import exact_sum, from_units
 from payrisk.operators.profiles import PROFILE_COLUMNS
 from payrisk.params import ScoringParams
 
@@ -43,14 +42,6 @@ def stored_baseline(profiles: DataFrame) -> DataFrame:
     return profiles.select("user_id", F.col("avg_transaction_amount").alias("mu"))
 
 
-def input_baseline(windows_units: DataFrame) -> DataFrame:
-    """(user_id, mu): each user's mean amount over the same input, derived
-    from the per-window exact sums rather than a second scan of the rows."""
-    return windows_units.groupBy("user_id").agg(
-        (from_units(F.sum("sum_units")) / F.sum("tx_count")).alias("mu")
-    )
-
-
 def signal_columns(p: ScoringParams, mu: str = "mu") -> list[F.Column]:
     """The six score columns computed from tx_count, sum_amount, avg_amount, mu."""
     n, total, mean, base = F.col("tx_count"), F.col("sum_amount"), F.col("avg_amount"), F.col(mu)
@@ -90,10 +81,3 @@ def score_windows(windows: DataFrame, profiles: DataFrame, p: ScoringParams) ->
     """Scores windows against the stored profile means (the streaming and
     backfill path)."""
     return score(windows, stored_baseline(profiles), p)
-
-
-def exact_mean_baseline(tx: DataFrame) -> DataFrame:
-    """(user_id, mu) directly from transaction rows (exact mean of amounts)."""
-    return tx.groupBy("user_id").agg(
-        (from_units(exact_sum(F.col("amount"))) / F.count(F.lit(1))).alias("mu")
-    )

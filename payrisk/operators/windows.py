@@ -8,10 +8,10 @@ have windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.money import exact_sum, from_units
+from payrisk.functions.money import exact_sum, from_units, to_units
 from payrisk.functions.parsing import interval_seconds, tumbling_start
 
 WINDOW_COLUMNS = ["user_id", "window_start", "window_end", "tx_count", "sum_amount", "avg_amount"]
@@ -69,10 +69,6 @@ def windows_with_baseline(
     amount_units is the integer-unit amount (default: every row's amount);
     rows with a NULL unit are left out of sums and of n_units.
     """
-    from pyspark.sql import Window
-
-    from payrisk.functions.money import to_units
-
     units = amount_units if amount_units is not None else to_units(F.col("amount"))
     seconds = interval_seconds(window)
     grouped = (

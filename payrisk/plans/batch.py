@@ -12,7 +12,6 @@ from payrisk.operators.profiles import build_profiles, merge_profiles, PROFILE_C
 from payrisk.operators.scoring import (
     SCORE_COLUMNS,
     attach_profiles,
-    input_baseline,
     score,
     score_with_mu,
     stored_baseline,

@@ -20,6 +20,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.sources.tables import PROFILE_FIELDS
+
 SCORE_TABLE_DDL = """(
   "user_id" {user_type} NOT NULL,
   "window_start" TIMESTAMP NOT NULL,
@@ -214,6 +216,5 @@ def embedded_derby(name: str | None = None) -> JdbcDatabase:
 
 
 def typed_profiles(df: DataFrame) -> DataFrame:
-    from payrisk.sources.tables import PROFILE_FIELDS
-
+    """Profile columns cast to their documented types (JDBC reads may widen them)."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in PROFILE_FIELDS])

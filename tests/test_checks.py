@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 
 from payrisk.operators import checks, reads
 from payrisk.operators.scoring import SCORE_COLUMNS

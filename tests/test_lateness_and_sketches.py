@@ -86,3 +86,14 @@ def test_stream_windows_agree_with_batch_and_audit(spark, data_dir):
     # Everything the stream dropped is late by the per-message rule too.
     ideal = lateness.message_lateness(valid).where("late").select("partition", "offset")
     assert late.select("partition", "offset").exceptAll(ideal).count() == 0
+
+
+def test_lateness_summary_adds_up(spark, data_dir):
+    valid = ingest.valid_messages(tables.payment_messages(spark, f"{data_dir}/sf0.01"))
+    per_message = lateness.message_lateness(valid)
+    summary = lateness.lateness_summary(per_message)
+    totals = summary.agg(F.sum("messages"), F.sum("late_messages")).first()
+    assert totals[0] == valid.count()
+    assert totals[1] == per_message.where("late").count()
+    bad = summary.where("delay_p50_seconds > delay_p99_seconds OR delay_p99_seconds > delay_max_seconds")
+    assert bad.count() == 0
