@@ -19,7 +19,7 @@ from payrisk.params import STREAM
 from payrisk.sources import snapshots, tables
 from payrisk.sources.tables import PAYMENT_FIELDS
 from payrisk.sources.topic import MESSAGE_SCHEMA, FileTopic
-from payrisk.streaming.app import RiskStreamApp
+from payrisk.streaming.app import RiskStreamApp, query_settings
 from payrisk.streaming.replay import run_steps, segments_by_position, segments_by_time
 from payrisk.streaming.sinks import WindowSink
 from payrisk.streaming.windows import DroppedRowsListener, stream_windows
@@ -158,13 +158,14 @@ def stream_payment_export_windows(spark: SparkSession, tables_dir: str) -> DataF
     table = f"{root}/tables/windows"
     listener = DroppedRowsListener()
     spark.streams.addListener(listener)
-    query = (
-        stream_windows(rows, STREAM)
-        .writeStream.outputMode("append")
-        .foreachBatch(WindowSink(table))
-        .option("checkpointLocation", f"{root}/checkpoints/windows")
-        .start()
-    )
+    with query_settings(spark, spark.sparkContext.defaultParallelism):
+        query = (
+            stream_windows(rows, STREAM)
+            .writeStream.outputMode("append")
+            .foreachBatch(WindowSink(table))
+            .option("checkpointLocation", f"{root}/checkpoints/windows")
+            .start()
+        )
     try:
         run_steps(topic, tagged, steps, [query])
         log.info("export replay: rows dropped as late: %d", listener.dropped.get(str(query.id), 0))
