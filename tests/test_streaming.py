@@ -140,3 +140,25 @@ def test_ingest_lands_every_message_once(spark, data_dir):
     assert out.count() == expected.count()
     assert out.exceptAll(expected.select(*out.columns)).count() == 0
     assert out.select("partition", "offset").distinct().count() == out.count()
+
+
+def test_stream_profiles_equal_one_batch_profiles(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from payrisk.operators import ingest
+    from payrisk.operators.profiles import finish_profiles, merge_profiles, profile_parts
+    from payrisk.plans import streams
+    from payrisk.sources import tables
+
+    tables_dir = f"{data_dir}/sf0.001"
+    valid = ingest.valid_messages(tables.payment_messages(spark, tables_dir))
+    batch_new = finish_profiles(profile_parts(valid, countries="set"))
+    running = streams.stream_running_profiles(spark, tables_dir)
+    assert running.count() == batch_new.count()
+    assert running.exceptAll(batch_new.withColumn("user_id", F.col("user_id").cast("int"))).count() == 0
+
+    upserted = streams.stream_profile_upsert(spark, tables_dir)
+    expected = merge_profiles(tables.user_profiles(spark, tables_dir),
+                              batch_new.withColumn("user_id", F.col("user_id").cast("bigint")))
+    assert upserted.count() == expected.count()
+    assert upserted.exceptAll(expected.select(*upserted.columns)).count() == 0
