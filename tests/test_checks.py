@@ -79,3 +79,8 @@ def test_read_plans_push_filters_to_the_scan(spark, data_dir):
 def test_batch_scoring_runs_no_python(spark, data_dir):
     plan = batch.backfill_scores_frame(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_window_scan_reads_only_used_columns(spark, data_dir):
+    plan = batch.velocity_windows(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<user_id:bigint,timestamp:string,amount:double>" in plan
