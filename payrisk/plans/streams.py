@@ -22,7 +22,7 @@ from payrisk.sources.topic import MESSAGE_SCHEMA, FileTopic
 from payrisk.streaming.app import RiskStreamApp, query_settings
 from payrisk.streaming.replay import run_steps, segments_by_position, segments_by_time
 from payrisk.streaming.sinks import WindowSink
-from payrisk.streaming.windows import DroppedRowsListener, stream_windows
+from payrisk.streaming.windows import stream_windows
 
 log = logging.getLogger(__name__)
 
@@ -156,8 +156,6 @@ def stream_payment_export_windows(spark: SparkSession, tables_dir: str) -> DataF
     tagged, steps = segments_by_position(typed, rows_per_step)
     rows = parse_payments(topic.stream(spark)).where("valid").select("user_id", "event_time", "amount")
     table = f"{root}/tables/windows"
-    listener = DroppedRowsListener()
-    spark.streams.addListener(listener)
     with query_settings(spark, spark.sparkContext.defaultParallelism):
         query = (
             stream_windows(rows, STREAM)
@@ -168,9 +166,11 @@ def stream_payment_export_windows(spark: SparkSession, tables_dir: str) -> DataF
         )
     try:
         run_steps(topic, tagged, steps, [query])
-        log.info("export replay: rows dropped as late: %d", listener.dropped.get(str(query.id), 0))
     finally:
         query.stop()
-        spark.streams.removeListener(listener)
+    dropped = sum(
+        int(op.numRowsDroppedByWatermark or 0) for p in query.recentProgress for op in (p.stateOperators or [])
+    )
+    log.info("export replay: rows dropped as late: %d", dropped)
     schema = "user_id bigint, window_start timestamp, window_end timestamp, tx_count bigint, sum_amount double, avg_amount double"
     return snapshots.read_all_versions(spark, table, schema).select(*WINDOW_COLUMNS)

@@ -78,6 +78,7 @@ def test_timeline(spark, root):
             assert emitted(app) == EMITTED_AFTER[i], f"after file {i + 1}"
         late = [(r.user_id, r.event_time) for r in app.late_rows().collect()]
         assert late == [(1, dt.datetime(2024, 1, 1, 10, 0, 20))]
+        app.stop()
         assert app.dropped_rows() == 1
         profiles = {r.user_id: r for r in app.latest_profiles().collect()}
         assert profiles[1].total_transactions == 5 and profiles[1].total_amount == pytest.approx(1100.0)
