@@ -58,9 +58,11 @@ def replay_topic(spark: SparkSession, tables_dir: str, job: str, queries, merge_
             app.stop()
             app.start()
             run_steps(topic, tagged, rest, app.queries)
-        log.info("%s: rows dropped as late by the window query: %d", job, app.dropped_rows())
     finally:
         app.stop()
+    # The run's report: input rows and late drops per query, kept beside its tables.
+    snapshots.write_version(spark, app.metrics().coalesce(1), app.table("metrics"))
+    log.info("%s: rows dropped as late by the window query: %d", job, app.dropped_rows())
     return app
 
 
