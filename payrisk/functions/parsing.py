@@ -82,3 +82,43 @@ def tumbling_start(ts: Column, seconds: int) -> Column:
     width = F.lit(seconds * 1_000_000)
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, width))
+
+
+def utc_iso_text(ts: Column) -> Column:
+    """An instant as yyyy-mm-ddThh:mm:ss.ffffff+00:00 in UTC, computed from
+    its epoch microseconds, so no session time zone (and no daylight-saving
+    gap or overlap) is involved."""
+    us = F.unix_micros(ts)
+    day = F.lit(86_400_000_000)
+    days = F.floor(us / day)
+    tod = us - days * day
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_from_unix_date(days.cast("int")).cast("string"),
+        F.lit("T"),
+        two(F.floor(tod / F.lit(3_600_000_000))),
+        F.lit(":"),
+        two(F.floor(F.pmod(tod, F.lit(3_600_000_000)) / F.lit(60_000_000))),
+        F.lit(":"),
+        two(F.floor(F.pmod(tod, F.lit(60_000_000)) / F.lit(1_000_000))),
+        F.lit("."),
+        F.lpad(F.pmod(tod, F.lit(1_000_000)).cast("string"), 6, "0"),
+        F.lit("+00:00"),
+    )
+
+
+def utc_from_wall_clock(ts_ntz: Column) -> Column:
+    """A zone-less timestamp read as UTC wall-clock time, as an instant; its
+    fields are taken as they are, so no session time zone is involved."""
+    return F.make_timestamp(
+        F.year(ts_ntz),
+        F.month(ts_ntz),
+        F.dayofmonth(ts_ntz),
+        F.hour(ts_ntz),
+        F.minute(ts_ntz),
+        F.date_part(F.lit("SECOND"), ts_ntz),
+        F.lit("UTC"),
+    )

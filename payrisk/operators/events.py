@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.money import from_units, to_units
-from payrisk.functions.parsing import is_finite
+from payrisk.functions.parsing import is_finite, utc_from_wall_clock
 from payrisk.operators.scoring import score_with_mu
 from payrisk.operators.windows import windows_with_baseline
 from payrisk.params import ScoringParams
@@ -21,11 +21,6 @@ COUNTRIES = ["GB", "FR", "DE", "ES", "US"]
 DEVICES = ["mobile", "desktop", "tablet"]
 
 
-def utc_from_ntz(ts_ntz) -> F.Column:
-    """A zone-less timestamp read as UTC wall-clock time, as an instant."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ts_ntz).cast("timestamp")
-
-
 def events_as_transactions(events: DataFrame) -> DataFrame:
     """One payment row per event: id as text, home country by user with a
     shift abroad when the props field k is below 2, device by user."""
@@ -48,7 +43,7 @@ def events_as_transactions(events: DataFrame) -> DataFrame:
     return events.select(
         F.col("event_id").cast("string").alias("transaction_id"),
         F.col("user_id").cast("int").alias("user_id"),
-        utc_from_ntz(F.col("ts")).alias("event_time"),
+        utc_from_wall_clock(F.col("ts")).alias("event_time"),
         F.col("value").alias("amount"),
         F.lit("GBP").alias("currency"),
         country.alias("country"),

@@ -12,6 +12,7 @@ from payrisk.functions.parsing import (
     is_valid,
     json_string_field,
     reject_reason,
+    utc_iso_text,
     utf8_text,
 )
 
@@ -154,14 +155,10 @@ def message_rejects(messages: DataFrame) -> DataFrame:
 
 def payload_struct(valid: DataFrame) -> F.Column:
     """The nine fields as a struct, event time written in UTC to the microsecond."""
-    ts_text = F.date_format(
-        F.to_utc_timestamp(F.col("event_time"), F.current_timezone()),
-        "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    )
     return F.struct(
         F.col("transaction_id"),
         F.col("user_id"),
-        F.concat(ts_text, F.lit("+00:00")).alias("timestamp"),
+        utc_iso_text(F.col("event_time")).alias("timestamp"),
         F.col("amount"),
         F.col("currency"),
         F.col("country"),
