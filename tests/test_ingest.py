@@ -123,3 +123,22 @@ def test_roundtrip_is_clean_and_keeps_nulls(spark, data_dir):
         obj = json.loads(bytes(r.value).decode("utf-8"))
         assert set(obj) == set(ingest.FIELDS)
         assert obj["timestamp"].endswith("+00:00") and len(obj["timestamp"]) == 32
+
+
+def test_encoding_ignores_session_time_zone_and_daylight_saving(spark):
+    # Instants in New York's spring-forward gap and autumn overlap; made up for the test.
+    texts = ["2025-03-09T07:30:00.000001+00:00", "2025-11-02T05:30:00+00:00", "2025-11-02T06:30:00.5Z"]
+    rows = [(f"t{i}", 1, t, 1.0, "GBP", "GB", "mobile", "shop", False) for i, t in enumerate(texts)]
+    payments = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in [
+        ("transaction_id", "string"), ("user_id", "bigint"), ("timestamp", "string"), ("amount", "double"),
+        ("currency", "string"), ("country", "string"), ("device", "string"), ("merchant", "string"),
+        ("is_fraud_simulated", "boolean")]))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert ingest.roundtrip_differences(payments).count() == 0
+        stamps = sorted(json.loads(bytes(r.value))["timestamp"] for r in ingest.encode_payments(payments).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert stamps == ["2025-03-09T07:30:00.000001+00:00", "2025-11-02T05:30:00.000000+00:00",
+                      "2025-11-02T06:30:00.500000+00:00"]
