@@ -163,3 +163,19 @@ def test_stream_profiles_equal_one_batch_profiles(spark, data_dir):
                               batch_new.withColumn("user_id", F.col("user_id").cast("bigint")))
     assert upserted.count() == expected.count()
     assert upserted.exceptAll(expected.select(*upserted.columns)).count() == 0
+
+
+def test_export_replay_windows_are_batch_windows_minus_late_rows(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from payrisk.plans import batch, streams
+
+    tables_dir = f"{data_dir}/sf0.01"
+    streamed = streams.stream_payment_export_windows(spark, tables_dir).alias("s")
+    full = batch.velocity_windows(spark, tables_dir).alias("b")
+    joined = streamed.join(full, ["user_id", "window_start"], "left")
+    assert joined.where(F.col("b.tx_count").isNull()).count() == 0
+    assert joined.where(F.col("s.tx_count") > F.col("b.tx_count")).count() == 0
+    same = joined.where(F.col("s.tx_count") == F.col("b.tx_count"))
+    assert same.where(F.abs(F.col("s.sum_amount") - F.col("b.sum_amount")) > 1e-9).count() == 0
+    assert streamed.count() >= 0.99 * full.count()
