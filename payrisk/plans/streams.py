@@ -9,6 +9,7 @@ reads payrisk.sources.topic.kafka_stream instead.
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 
 # Replay step of the stored topic: twelve hours of broker time per micro-batch.
 REPLAY_SPAN_SECONDS = 12 * 3600
+# Restart jobs stop the application this long after publishing a segment.
+INTERRUPT_AFTER_SECONDS = 0.5
 # Replay of the payment export: number of micro-batches, in file order.
 EXPORT_STEPS = 8
 
@@ -54,10 +57,15 @@ def replay_topic(spark: SparkSession, tables_dir: str, job: str, queries, merge_
     app.start()
     try:
         run_steps(topic, tagged, first, app.queries)
-        if stop_after is not None:
+        if stop_after is not None and rest:
+            # Publish the next segment and stop while the queries work on it,
+            # as a crash during a micro-batch (and possibly its write) would.
+            run_steps(topic, tagged, rest[:1], [])
+            time.sleep(INTERRUPT_AFTER_SECONDS)
             app.stop()
             app.start()
-            run_steps(topic, tagged, rest, app.queries)
+            app.process_all_available()
+            run_steps(topic, tagged, rest[1:], app.queries)
     finally:
         app.stop()
     # The run's report: input rows and late drops per query, kept beside its tables.

@@ -179,3 +179,16 @@ def test_export_replay_windows_are_batch_windows_minus_late_rows(spark, data_dir
     same = joined.where(F.col("s.tx_count") == F.col("b.tx_count"))
     assert same.where(F.abs(F.col("s.sum_amount") - F.col("b.sum_amount")) > 1e-9).count() == 0
     assert streamed.count() >= 0.99 * full.count()
+
+
+def test_restart_mid_batch_gives_uninterrupted_results(spark, data_dir):
+    from payrisk.plans import streams
+
+    tables_dir = f"{data_dir}/sf0.001"
+    whole = streams.stream_risk_scoring(spark, tables_dir)
+    resumed = streams.stream_restart_resume(spark, tables_dir)
+    assert resumed.count() == whole.count()
+    assert resumed.exceptAll(whole).count() == 0
+    profiles = streams.stream_profile_upsert(spark, tables_dir)
+    restarted = streams.stream_profile_restart(spark, tables_dir)
+    assert restarted.exceptAll(profiles).count() == 0 and restarted.count() == profiles.count()
