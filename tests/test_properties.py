@@ -43,3 +43,57 @@ def test_merging_parts_equals_whole(spark, data):
         assert abs(m.total_amount - w.total_amount) < 1e-6
         assert m.max_transaction_amount == w.max_transaction_amount
         assert m.distinct_locations <= w.distinct_locations
+
+
+def _expected_event_time(text):
+    """The event-time rule in plain Python: the strict pattern, a real date
+    and time, and an offset Java time zones accept (at most 18 hours)."""
+    import re
+
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(g) for g in m.groups()[:6])
+    micros = int((m.group(7) or ".0")[1:].ljust(6, "0"))
+    try:
+        local = dt.datetime(y, mo, d, h, mi, s, micros)
+    except ValueError:
+        return None
+    zone = m.group(8)
+    offset = dt.timedelta(0)
+    if zone and zone != "Z":
+        sign = -1 if zone[0] == "-" else 1
+        hh, mm = int(zone[1:3]), int(zone[4:6])
+        if mm > 59 or hh * 60 + mm > 18 * 60:
+            return None
+        offset = sign * dt.timedelta(hours=hh, minutes=mm)
+    return local - offset
+
+
+def _text(parts):
+    y, mo, d, sep, h, mi, s, frac, zone = parts
+    return f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}"
+
+
+texts = st.tuples(
+    st.integers(1970, 2100), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["T", " ", "t", "_"]),
+    st.integers(0, 25), st.integers(0, 60), st.integers(0, 61),
+    st.sampled_from(["", ".5", ".123", ".123456", ".1234567", "."]),
+    st.sampled_from(["", "Z", "+01:00", "-08:00", "+05:30", "+18:00", "+19:00", "+0100", "z", "+01:75"]),
+).map(_text)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(texts, min_size=100, max_size=300))
+def test_event_time_parser_matches_the_rule(spark, values):
+    from pyspark.sql import functions as F
+
+    from payrisk.functions.parsing import event_time
+
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = {r[0]: r[1] for r in df.select("t", F.unix_micros(event_time(F.col("t")))).collect()}
+    epoch = dt.datetime(1970, 1, 1)
+    for v in values:
+        want = _expected_event_time(v)
+        want_us = None if want is None else (want - epoch) // dt.timedelta(microseconds=1)
+        assert got[v] == want_us, v
