@@ -97,3 +97,51 @@ def test_event_time_parser_matches_the_rule(spark, values):
         want = _expected_event_time(v)
         want_us = None if want is None else (want - epoch) // dt.timedelta(microseconds=1)
         assert got[v] == want_us, v
+
+
+_STRING_FIELDS = ["transaction_id", "timestamp", "currency", "country", "device", "merchant"]
+_MISSING = object()
+_values = st.one_of(
+    st.text(max_size=6), st.integers(-(2**40), 2**40), st.floats(allow_nan=True, allow_infinity=True),
+    st.booleans(), st.none(), st.just({"a": 1}), st.just([1, "x"]), st.just(_MISSING),
+)
+
+
+def _expected_field(name, value):
+    """The typing rule for one payload field, in plain Python."""
+    if value is _MISSING or value is None:
+        return None
+    if name in _STRING_FIELDS:
+        return value if isinstance(value, str) else None
+    if name == "user_id":
+        ok = isinstance(value, int) and not isinstance(value, bool) and -(2**31) <= value < 2**31
+        return value if ok else None
+    if name == "amount":
+        ok = isinstance(value, (int, float)) and not isinstance(value, bool)
+        return float(value) if ok else None
+    return value if isinstance(value, bool) else None
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.fixed_dictionaries({n: _values for n in [*_STRING_FIELDS, "user_id", "amount", "is_fraud_simulated"]}),
+                min_size=50, max_size=150))
+def test_message_fields_follow_the_typing_rule(spark, payloads):
+    import json
+    import math
+
+    from payrisk.operators import ingest
+
+    rows = []
+    for i, p in enumerate(payloads):
+        body = {k: v for k, v in p.items() if v is not _MISSING}
+        rows.append((None, json.dumps(body).encode(), "t", 0, i, dt.datetime(2025, 1, 1), 0))
+    messages = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    got = {r.offset: r for r in ingest.parse_messages(messages).collect()}
+    for i, p in enumerate(payloads):
+        for name, value in p.items():
+            want, have = _expected_field(name, value), getattr(got[i], name)
+            if isinstance(want, float) and math.isnan(want):
+                assert have is not None and math.isnan(have), (name, value)
+            else:
+                assert have == want, (name, value, have)
