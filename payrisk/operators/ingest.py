@@ -117,11 +117,16 @@ def _parsed(messages: DataFrame, keep: list[str]) -> DataFrame:
     return _parse_stage(decoded, "payload", keep + ["payload"]).select(*keep, "payload", "_obj", *_field_columns())
 
 
+def _add_event_time(df: DataFrame) -> DataFrame:
+    """Appends event_time parsed once per row from the payload's timestamp
+    text (a generator again, so validity filters do not re-parse it)."""
+    ts = event_time(F.col("timestamp"))
+    return df.select("*", F.inline(F.array(F.struct(ts.alias("event_time")))))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message, redeliveries kept: position, the nine fields, event_time."""
-    return _parsed(messages, ["partition", "offset"]).select(
-        "partition", "offset", *FIELDS, event_time(F.col("timestamp")).alias("event_time")
-    )
+    return _add_event_time(_parsed(messages, ["partition", "offset"]).select("partition", "offset", *FIELDS))
 
 
 def ingest_messages(messages: DataFrame) -> DataFrame:
@@ -134,14 +139,14 @@ def ingest_messages(messages: DataFrame) -> DataFrame:
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Valid messages with their source position and broker time."""
     parsed = _parsed(messages.withColumnRenamed("timestamp", "broker_time"), ["partition", "offset", "broker_time"])
-    return parsed.select(
-        "partition", "offset", "broker_time", *FIELDS, event_time(F.col("timestamp")).alias("event_time")
-    ).where(is_valid(F.col("user_id"), F.col("event_time"), F.col("amount")))
+    return _add_event_time(parsed.select("partition", "offset", "broker_time", *FIELDS)).where(
+        is_valid(F.col("user_id"), F.col("event_time"), F.col("amount"))
+    )
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Messages failing validation, with the payload text and first reason."""
-    parsed = _parsed(messages, ["partition", "offset"]).withColumn("event_time", event_time(F.col("timestamp")))
+    parsed = _add_event_time(_parsed(messages, ["partition", "offset"]))
     reason = F.when(~F.col("_obj"), F.lit("payload")).otherwise(
         reject_reason(F.col("user_id"), F.col("event_time"), F.col("amount"))
     )
