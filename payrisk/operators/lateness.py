@@ -1,10 +1,11 @@
 """How late each valid message reaches the topic.
 
 The "largest event time among earlier messages" is a running maximum over the
-whole topic in broker order. Computing it with one unpartitioned window would
-put the topic in a single task, so it is split in two levels: a running
-maximum inside each broker-time bucket (a partitioned window), and a prefix
-maximum over the small table of per-bucket maxima (one row per bucket).
+whole topic in broker order. One unpartitioned window would put the topic in a
+single task, so the maximum is built in three bounded levels: a running
+maximum inside each broker second (a window partitioned by second), a prefix
+over the seconds of each day (partitioned by day, at most 86,400 rows each),
+and a prefix over the days (one row per day).
 """
 
 from __future__ import annotations
@@ -19,27 +20,35 @@ def _seconds_between(later: F.Column, earlier: F.Column) -> F.Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(float(MICROS))
 
 
+def _before(*partition: str, order: str) -> Window:
+    spec = Window.partitionBy(*partition) if partition else Window
+    return spec.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def message_lateness(
     valid: DataFrame,
     watermark_delay_seconds: int = 120,
     window_seconds: int = 60,
-    bucket_seconds: int = 60,
 ) -> DataFrame:
     """valid: valid_messages(...) rows (partition, offset, broker_time,
     user_id, event_time, ...). One row per message with delay_seconds,
     lag_seconds and late."""
-    order = ["broker_time", "partition", "offset"]
-    bucket = F.floor(F.unix_micros("broker_time") / F.lit(bucket_seconds * MICROS))
-    rows = valid.select("partition", "offset", "broker_time", "user_id", "event_time").withColumn(
-        "bucket", bucket
+    sec = F.floor(F.unix_micros("broker_time") / F.lit(MICROS))
+    rows = (
+        valid.select("partition", "offset", "broker_time", "user_id", "event_time")
+        .withColumn("_sec", sec)
+        .withColumn("_day", F.floor(F.col("_sec") / F.lit(86400)))
+    )
+    within = Window.partitionBy("_sec").orderBy("broker_time", "partition", "offset").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    within = Window.partitionBy("bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("max_in_bucket", F.max("event_time").over(within))
-    per_bucket = rows.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("bucket", F.max("bucket_max").over(before).alias("max_before_bucket"))
-    joined = rows.join(prefix, "bucket")
-    prior = F.greatest(F.col("max_in_bucket"), F.col("max_before_bucket"))
+    rows = rows.withColumn("_max_in_sec", F.max("event_time").over(within))
+    per_sec = rows.groupBy("_sec", "_day").agg(F.max("event_time").alias("_sec_max"))
+    per_sec = per_sec.withColumn("_max_before_sec", F.max("_sec_max").over(_before("_day", order="_sec")))
+    per_day = per_sec.groupBy("_day").agg(F.max("_sec_max").alias("_day_max"))
+    per_day = per_day.select("_day", F.max("_day_max").over(_before(order="_day")).alias("_max_before_day"))
+    joined = rows.join(per_sec.select("_sec", "_max_before_sec"), "_sec").join(per_day, "_day")
+    prior = F.greatest(F.col("_max_in_sec"), F.col("_max_before_sec"), F.col("_max_before_day"))
     win_end_us = (
         F.floor(F.unix_micros("event_time") / F.lit(window_seconds * MICROS)) + F.lit(1)
     ) * F.lit(window_seconds * MICROS)
