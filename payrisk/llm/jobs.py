@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm.decontamination import contamination
+from payrisk.llm.language_model import score_texts
 from payrisk.llm.line_dedup import drop_shared_lines
 from payrisk.llm.near_dedup import near_duplicates
 from payrisk.llm.packing import pack_documents
@@ -56,6 +57,12 @@ def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repetition_rules(documents(spark, tables_dir))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likelihood of each text under a model learned outside the held-out fold."""
+    scored = score_texts(documents(spark, tables_dir), fold(F.col("doc_id")) != 1)
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by 85 % overlap of their three-word shingles."""
     return near_duplicates(documents(spark, tables_dir), words=3, percent=85)

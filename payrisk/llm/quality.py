@@ -8,6 +8,7 @@ difference between the labels.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ from payrisk.llm.wordhash import ASCII_SPACE, split_words, utf8, windows_inside
 BUCKET_BITS = 17
 GRAMS = (3, 4)
 
+LABELLED = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("quality", pa.int32())])
+
 #: Added to the number of buckets when averaging, so that a few words say little.
 CALM = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -117,20 +120,25 @@ def fold(doc_id: Column) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> QualityModel:
     """Train on labelled rows (labels: doc_id, quality 0 or 1) outside fold 0.
 
-    At most `most` rows are brought to the driver, chosen by a hash of doc_id,
-    each with its whole text: the bound on the driver's memory. Rows without a
-    label, an id or a text are left out.
+    One task trains on at most `most` rows, chosen by a hash of doc_id, each with
+    its whole text: the bound on that task's memory. Rows without a label, an id
+    or a text are left out. Without any, every text scores one half.
     """
     known = labels.filter("quality IN (0, 1)").filter(fold(F.col("doc_id")) != 0)
     chosen = known.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(most)
-    rows = (
-        docs.select("doc_id", "text")
-        .filter("text IS NOT NULL")
-        .join(F.broadcast(chosen), "doc_id")
-        .orderBy("doc_id", "quality", "text")
-        .toArrow()
-    )
-    return train(utf8(rows["text"]), rows["quality"].to_numpy().astype(bool))
+    rows = docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.Table.from_batches(batches, LABELLED)
+        model = train(utf8(held["text"]), held["quality"].to_numpy().astype(bool))
+        yield pa.RecordBatch.from_pydict({"weight": [model.weight.tobytes()], "bias": [model.bias]})
+
+    ordered = rows.select(F.col("doc_id").cast("long"), "text", F.col("quality").cast("int"))
+    ordered = ordered.repartition(1).sortWithinPartitions("doc_id", "quality", "text")
+    learned = ordered.mapInArrow(learn, "weight binary, bias double").first()
+    if learned is None:
+        return train([], np.zeros(0, bool))
+    return QualityModel(np.frombuffer(learned["weight"], np.float32), learned["bias"])
 
 
 def quality_score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
