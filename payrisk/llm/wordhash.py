@@ -17,7 +17,7 @@ ASCII_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 SEGMENT = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW_BASE = np.uint64(0xD6E8FEB86659FD93)
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -74,7 +74,7 @@ class Words:
             size = int(self.end[upto - 1] - first)
             up, down = powers(max(size + 1, SEGMENT + 1))
             sums = np.zeros(size + 1, np.uint64)
-            np.cumsum(_BYTE_VALUES[self.buffer[first : first + size]] * up[:size], out=sums[1:])
+            np.cumsum(BYTE_VALUES[self.buffer[first : first + size]] * up[:size], out=sums[1:])
             start, end = self.start[at:upto] - first, self.end[at:upto] - first
             out[at:upto] = (sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64)
             at = upto
