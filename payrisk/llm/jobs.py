@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.decontamination import contamination
 from payrisk.llm.language_model import score_texts
+from payrisk.llm.license_scan import find_licences
 from payrisk.llm.line_dedup import drop_shared_lines
 from payrisk.llm.near_dedup import near_duplicates
 from payrisk.llm.packing import pack_documents
 from payrisk.llm.passage_dedup import remove_repeated_passages
 from payrisk.llm.quality import fit_quality, fold, quality_score
 from payrisk.llm.repetition import repetition_rules
+from payrisk.llm.substring_dedup import remove_repeated_strings
 
 #: A document is kept from this probability of the good label on.
 GOOD = 0.3
@@ -52,6 +54,12 @@ def shared_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named in each text, with how closely each notice keeps to the usual wording."""
+    found = find_licences(documents(spark, tables_dir))
+    return found.select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
+
+
 def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition counts of each text, and whether it passes the rules."""
     return repetition_rules(documents(spark, tables_dir))
@@ -80,3 +88,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def string_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes removed because the same 100-byte string starts earlier in the corpus."""
+    kept = remove_repeated_strings(documents(spark, tables_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
