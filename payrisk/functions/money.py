@@ -1,8 +1,7 @@
 """Exact money arithmetic.
 
-Amounts carry MONEY_SCALE decimal places. Sums are accumulated as 64-bit
-integers of the smallest unit, so they are exact and independent of row order
-and partitioning, and the aggregation buffer stays a primitive long.
+Sums are accumulated as decimals with MONEY_SCALE places, so they are exact and
+independent of row order and partitioning.
 """
 
 from __future__ import annotations
@@ -12,17 +11,21 @@ from pyspark.sql import functions as F
 
 from payrisk.params import MONEY_SCALE
 
+#: Amounts beyond this size count as this size: no currency has so many units.
+LARGEST = 1e27
 
-def to_units(amount: Column, scale: int = MONEY_SCALE) -> Column:
-    """Finite amount to integer units of 10^-scale (pence for scale 2)."""
-    return F.round(amount * F.lit(10.0**scale)).cast("bigint")
 
+def to_units(amount: Column) -> Column:
+    """A finite amount as an exact decimal, as its shortest digits say."""
+    held = F.greatest(F.least(amount, F.lit(LARGEST)), F.lit(-LARGEST))
+    return held.cast(f"decimal(38,{MONEY_SCALE})")
 
-def from_units(units: Column, scale: int = MONEY_SCALE) -> Column:
-    """Integer units back to a DOUBLE amount, correctly rounded."""
-    return units.cast("double") / F.lit(10.0**scale)
 
+def from_units(units: Column) -> Column:
+    """An exact decimal as the nearest DOUBLE amount."""
+    return units.cast("double")
 
-def exact_sum(amount: Column, scale: int = MONEY_SCALE) -> Column:
-    """Aggregate: exact sum of finite amounts in integer units (BIGINT)."""
-    return F.sum(to_units(amount, scale))
+
+def exact_sum(amount: Column) -> Column:
+    """Aggregate: exact decimal sum of finite amounts."""
+    return F.sum(to_units(amount))

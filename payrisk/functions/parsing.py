@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Accepted event-time text: yyyy-mm-dd, 'T' or a space, hh:mm:ss, an optional
 # fraction of up to six digits, and an optional 'Z' or +hh:mm / -hh:mm offset.
 EVENT_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 )
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def event_time(text: Column) -> Column:
@@ -50,23 +50,33 @@ def utf8_text(value: Column) -> Column:
 
 # Bare NaN / Infinity tokens are accepted as numbers by the payload parser but
 # not by strict JSON checks, so they are neutralised before the object test.
-_NON_NUMERIC_TOKEN = r"(?<pre>:\s*)[-+]?(NaN|Infinity)"
+_NON_NUMERIC_TOKEN = r"(?<pre>[:\[,]\s*)[-+]?(NaN|Infinity)(?=\s*[,\]}])"
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object (not an array, scalar,
-    truncated or malformed text)."""
-    strict = F.regexp_replace(text, _NON_NUMERIC_TOKEN, "${pre}0")
-    return (
-        text.isNotNull()
-        & F.json_object_keys(strict).isNotNull()
-        & F.rtrim(text).endswith("}")
-    )
+def strict_json(text: Column) -> Column:
+    """The text with bare NaN and Infinity written as 0."""
+    return F.regexp_replace(text, _NON_NUMERIC_TOKEN, "${pre}0")
 
 
-def json_string_field(text: Column, name: str) -> Column:
-    """True when the payload's field `name` is sent as a JSON string."""
-    return text.rlike('"' + name + r'"\s*:\s*"')
+def is_json_object(strict: Column) -> Column:
+    """True when the text is exactly one JSON object, white space aside.
+
+    Readers stop at the end of the first value and do not see what follows it.
+    So the text is read as the only member of an array and of an object: what
+    closes one of them early is malformed in the other.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), strict, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"x":'), strict, F.lit("}"))) == F.array(F.lit("x"))
+    return F.coalesce(strict.rlike(r"^\s*\{") & alone & member, F.lit(False))
+
+
+def json_string_field(strict: Column, name: str) -> Column:
+    """True when the object's own field `name`, not a nested one, is a JSON
+    string. Objects that repeat a key are judged by their text."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(strict), f"$.{name}", "variant"))
+    return F.when(F.try_parse_json(strict).isNotNull(), F.coalesce(kind == "STRING", F.lit(False))).otherwise(
+        strict.rlike('"' + name + r'"\s*:\s*"')
+    )
 
 
 def interval_seconds(text: str) -> int:

@@ -11,6 +11,7 @@ from payrisk.functions.parsing import (
     is_json_object,
     is_valid,
     json_string_field,
+    strict_json,
     reject_reason,
     utc_iso_text,
     utf8_text,
@@ -91,9 +92,9 @@ def _parse_stage(df: DataFrame, payload: str, keep: list[str]) -> DataFrame:
     the generator; pushed into a projection instead, they would inline and
     re-run the parse for every field they read.
     """
-    text = F.col(payload)
-    checks = [json_string_field(text, name).alias(f"_s_{name}") for name in [*STRING_FIELDS, "amount"]]
-    parsed = F.struct(is_json_object(text).alias("_obj"), F.from_json(text, PAYLOAD_SCHEMA).alias("_j"), *checks)
+    text, strict = F.col(payload), strict_json(F.col(payload))
+    checks = [json_string_field(strict, name).alias(f"_s_{name}") for name in [*STRING_FIELDS, "amount"]]
+    parsed = F.struct(is_json_object(strict).alias("_obj"), F.from_json(text, PAYLOAD_SCHEMA).alias("_j"), *checks)
     return df.select(*keep, F.inline(F.array(parsed)))
 
 

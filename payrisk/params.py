@@ -70,5 +70,5 @@ class StreamParams:
 
 STREAM = StreamParams()
 
-# Money is summed exactly as integers of 10^-MONEY_SCALE units (pence).
-MONEY_SCALE = 2
+# Decimal places kept when money is summed.
+MONEY_SCALE = 8

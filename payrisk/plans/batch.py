@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.functions.signals import velocity_prob
 from payrisk.operators import checks, ingest, inject, lateness, locations, reads
 from payrisk.operators import events as ev
 from payrisk.operators.profiles import build_profiles, merge_profiles, PROFILE_COLUMNS
@@ -30,7 +31,7 @@ def table_dir(spark: SparkSession, name: str) -> str:
 def publish(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
     """Writes df as the next version of table `name` and reads it back."""
     path = snapshots.write_version(spark, df, table_dir(spark, name), partition_by=partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # ------------------------------------------------------------------ ingest
@@ -128,7 +129,8 @@ def _stored_scores(spark: SparkSession, tables_dir: str, p: ScoringParams) -> Da
 
 
 def velocity_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored_scores(spark, tables_dir, DEFAULT).select("user_id", "window_start", "tx_count", "velocity_prob")
+    prob = velocity_prob(F.col("tx_count"), DEFAULT).alias("velocity_prob")
+    return velocity_windows(spark, tables_dir).select("user_id", "window_start", "tx_count", prob)
 
 
 def amount_signal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from payrisk.params import STREAM
 from payrisk.sources import snapshots, tables
 from payrisk.sources.tables import PAYMENT_FIELDS
 from payrisk.sources.topic import MESSAGE_SCHEMA, FileTopic
-from payrisk.streaming.app import RiskStreamApp, query_settings
+from payrisk.streaming.app import RiskStreamApp, StreamTotals, query_settings
 from payrisk.streaming.replay import run_steps, segments_by_position, segments_by_time
 from payrisk.streaming.sinks import WindowSink
 from payrisk.streaming.windows import stream_windows
@@ -31,8 +31,8 @@ log = logging.getLogger(__name__)
 REPLAY_SPAN_SECONDS = 12 * 3600
 # Restart jobs stop the application this long after publishing a segment.
 INTERRUPT_AFTER_SECONDS = 0.5
-# Replay of the payment export: number of micro-batches, in file order.
-EXPORT_STEPS = 8
+# Replay of the payment export: rows per micro-batch, in file order.
+EXPORT_STEP_ROWS = 10_000
 
 
 def _stored_profiles(tables_dir: str):
@@ -56,7 +56,7 @@ def replay_topic(spark: SparkSession, tables_dir: str, job: str, queries, merge_
     first, rest = (steps, []) if stop_after is None else (steps[:stop_after], steps[stop_after:])
     app.start()
     try:
-        run_steps(topic, tagged, first, app.queries)
+        run_steps(topic, tagged, first, app.queries, after=app.note_progress)
         if stop_after is not None and rest:
             # Publish the next segment and stop while the queries work on it,
             # as a crash during a micro-batch (and possibly its write) would.
@@ -65,7 +65,7 @@ def replay_topic(spark: SparkSession, tables_dir: str, job: str, queries, merge_
             app.stop()
             app.start()
             app.process_all_available()
-            run_steps(topic, tagged, rest[1:], app.queries)
+            run_steps(topic, tagged, rest[1:], app.queries, after=app.note_progress)
     finally:
         app.stop()
     # The run's report: input rows and late drops per query, kept beside its tables.
@@ -76,12 +76,12 @@ def replay_topic(spark: SparkSession, tables_dir: str, job: str, queries, merge_
 
 def stream_velocity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows of the topic, each emitted once when the watermark passes it."""
-    return replay_topic(spark, tables_dir, "stream_velocity_windows", ["scoring"]).windows()
+    return replay_topic(spark, tables_dir, "stream_velocity_windows", ["windows"]).windows()
 
 
 def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid messages the window query drops as late (its side output)."""
-    app = replay_topic(spark, tables_dir, "stream_late_rows", ["scoring", "audit"])
+    app = replay_topic(spark, tables_dir, "stream_late_rows", ["windows", "audit"])
     return app.late_rows()
 
 
@@ -139,11 +139,7 @@ def ingest_payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint makes a restarted run resume without losing or repeating a
     message."""
     root = snapshots.new_run_dir(spark, "ingest_payment_messages")
-    source = (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("pathGlobFilter", "payment_messages.parquet")
-        .parquet(tables_dir)
-    )
+    source = spark.readStream.schema(MESSAGE_SCHEMA).parquet(tables.table_path(tables_dir, "payment_messages"))
     app = RiskStreamApp(spark, root, lambda: source, _stored_profiles(tables_dir), queries=["ingest"],
                         trigger={"availableNow": True})
     app.start()
@@ -162,8 +158,7 @@ def stream_payment_export_windows(spark: SparkSession, tables_dir: str) -> DataF
     topic = FileTopic(f"{root}/topic", name="payments", fields=PAYMENT_FIELDS)
     payments = spark.read.parquet(tables.table_path(tables_dir, "payments"))
     typed = payments.select(*[F.col(c).cast(t).alias(c) for c, t in PAYMENT_FIELDS], "_metadata")
-    rows_per_step = max(1, -(-payments.count() // EXPORT_STEPS))
-    tagged, steps = segments_by_position(typed, rows_per_step)
+    tagged, steps = segments_by_position(typed, EXPORT_STEP_ROWS)
     rows = parse_payments(topic.stream(spark)).where("valid").select("user_id", "event_time", "amount")
     table = f"{root}/tables/windows"
     with query_settings(spark, spark.sparkContext.defaultParallelism):
@@ -174,13 +169,13 @@ def stream_payment_export_windows(spark: SparkSession, tables_dir: str) -> DataF
             .option("checkpointLocation", f"{root}/checkpoints/windows")
             .start()
         )
+    totals = StreamTotals()
     try:
-        run_steps(topic, tagged, steps, [query])
+        run_steps(topic, tagged, steps, [query], after=lambda: totals.note("windows", query))
     finally:
         query.stop()
-    dropped = sum(
-        int(op.numRowsDroppedByWatermark or 0) for p in query.recentProgress for op in (p.stateOperators or [])
-    )
-    log.info("export replay: rows dropped as late: %d", dropped)
+    totals.note("windows", query)
+    report = spark.createDataFrame([("windows", totals.dropped.get("windows", 0))], "query string, dropped_by_watermark bigint")
+    snapshots.write_version(spark, report.coalesce(1), f"{root}/tables/metrics")
     schema = "user_id bigint, window_start timestamp, window_end timestamp, tx_count bigint, sum_amount double, avg_amount double"
     return snapshots.read_all_versions(spark, table, schema).select(*WINDOW_COLUMNS)

@@ -27,22 +27,22 @@ SCORE_TABLE_DDL = """(
   "window_start" TIMESTAMP NOT NULL,
   "window_end" TIMESTAMP NOT NULL,
   "tx_count" BIGINT NOT NULL,
-  "sum_amount" DOUBLE NOT NULL,
-  "avg_amount" DOUBLE NOT NULL,
-  "amount_deviation_ratio" DOUBLE,
-  "velocity_prob" DOUBLE NOT NULL,
-  "amount_prob" DOUBLE NOT NULL,
-  "deviation_prob" DOUBLE NOT NULL,
-  "fraud_probability" DOUBLE NOT NULL,
+  "sum_amount" DOUBLE PRECISION NOT NULL,
+  "avg_amount" DOUBLE PRECISION NOT NULL,
+  "amount_deviation_ratio" DOUBLE PRECISION,
+  "velocity_prob" DOUBLE PRECISION NOT NULL,
+  "amount_prob" DOUBLE PRECISION NOT NULL,
+  "deviation_prob" DOUBLE PRECISION NOT NULL,
+  "fraud_probability" DOUBLE PRECISION NOT NULL,
   "risk_level" VARCHAR(10) NOT NULL,
   PRIMARY KEY ("user_id", "window_start"))"""
 
 PROFILE_TABLE_DDL = """(
   "user_id" BIGINT NOT NULL,
   "total_transactions" BIGINT NOT NULL,
-  "total_amount" DOUBLE NOT NULL,
-  "avg_transaction_amount" DOUBLE NOT NULL,
-  "max_transaction_amount" DOUBLE NOT NULL,
+  "total_amount" DOUBLE PRECISION NOT NULL,
+  "avg_transaction_amount" DOUBLE PRECISION NOT NULL,
+  "max_transaction_amount" DOUBLE PRECISION NOT NULL,
   "distinct_locations" BIGINT NOT NULL,
   "last_updated" TIMESTAMP NOT NULL,
   PRIMARY KEY ("user_id"))"""
@@ -99,8 +99,9 @@ class JdbcDatabase:
     def table_exists(self, spark: SparkSession, table: str) -> bool:
         conn = self._connect(spark)
         try:
-            rs = conn.getMetaData().getTables(None, None, table.upper(), None)
-            return bool(rs.next())
+            # Databases store an unquoted name in upper, lower or the given case.
+            found = conn.getMetaData()
+            return any(found.getTables(None, None, name, None).next() for name in {table, table.upper(), table.lower()})
         finally:
             conn.close()
 

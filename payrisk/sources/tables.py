@@ -84,18 +84,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fields) -> DataF
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan that has fewer partitions than the cluster has cores.
+    """Deals a scan out to `payrisk.scan.partitions` tasks where that is set.
 
-    Text parsing (JSON payloads, event times) is the costly step. A table
-    stored as a few large row groups scans in a few tasks, and without this
-    the parsing would run in those tasks alone. A large table already scans in
-    at least as many tasks as there are cores and is returned unchanged, so
-    no shuffle is added there.
+    A small table in one row group is parsed in a single task otherwise. Off by
+    default: it shuffles the whole table, which a large one does not need.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    parts = df.sparkSession.conf.get("payrisk.scan.partitions", None)
+    return df.repartition(int(parts)) if parts else df
 
 
 def payments(spark: SparkSession, tables_dir: str) -> DataFrame:
