@@ -188,6 +188,29 @@ def _clustered(classes: DataFrame, clusters: DataFrame) -> DataFrame:
     return placed.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
 
 
+def _links_across(large: DataFrame, joined: DataFrame, sets_of, percent: int) -> DataFrame:
+    """Links between the parts of large clusters: what is still apart from its
+    cluster's main component is compared with all of the cluster."""
+    label = F.coalesce("component", "node").alias("label")
+    labelled = large.join(joined, "node", "left").select("node", "same", "n", "cluster", "part", label)
+    size = labelled.groupBy("cluster", "label").agg(F.count("*").alias("size"))
+    main = size.groupBy("cluster").agg(F.max_by("label", F.struct("size", "label")).alias("main"))
+    apart = labelled.join(main, "cluster").withColumn("stray", F.col("label") != F.col("main"))
+    strays = apart.filter("stray").groupBy("cluster").agg(F.ceil(F.sum("n") / PART_SHINGLES).alias("groups"))
+    apart = checkpointed(apart.join(strays, "cluster"))
+    own = apart.filter("stray").withColumn("group", F.pmod(F.xxhash64("node"), "groups"))
+    parts = apart.select("cluster", F.col("part").alias("other")).distinct()
+    meeting = ["node", "same", "label", "cluster", "group", "part", "stray"]
+    asked = own.join(parts, "cluster").withColumn("part", F.col("other")).select(meeting)
+    met = apart.withColumns({"group": F.explode(F.sequence(F.lit(0), F.col("groups") - 1)), "stray": F.lit(False)})
+    return checkpointed(
+        sets_of(apart)
+        .join(asked.unionByName(met.select(meeting)), ["node", "same"])
+        .groupBy("cluster", "group", "part")
+        .applyInArrow(lambda t: _as_links(cross_links(t, percent)), "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of `words`-word shingles have a Jaccard
     similarity of at least `percent` per cent, directly or through others.
@@ -238,12 +261,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # Within each part of a cluster. Parts of one cluster share some pilots, which
     # join the bulk of a large group across its parts.
-    large = members.filter("parts > 1")
-    order = Window.partitionBy("cluster").orderBy(F.xxhash64("node", "cluster"))
-    pilots = large.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= PILOTS)
-    everywhere = pilots.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    place = ["node", "same", "cluster", "part"]
-    placed = members.select(place).unionByName(everywhere.select(place)).distinct()
+    large, place = members.filter("parts > 1"), ["node", "same", "cluster", "part"]
+    split = not large.isEmpty()
+    placed = members.select(place)
+    if split:
+        order = Window.partitionBy("cluster").orderBy(F.xxhash64("node", "cluster"))
+        pilots = large.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= PILOTS)
+        everywhere = pilots.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        placed = placed.unionByName(everywhere.select(place)).distinct()
     links = checkpointed(
         sets_of(members)
         .join(placed, ["node", "same"])
@@ -252,29 +277,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .applyInArrow(lambda t: _as_links(link_up(t["node"].to_numpy(), _sets(t), percent)), "a long, b long")
     )
     joined = connected_components(links)
-
-    # Across the parts: what is still apart from a cluster's main component is
-    # compared with all of the cluster.
-    label = F.coalesce("component", "node").alias("label")
-    labelled = large.join(joined, "node", "left").select("node", "same", "n", "cluster", "part", label)
-    size = labelled.groupBy("cluster", "label").agg(F.count("*").alias("size"))
-    main = size.groupBy("cluster").agg(F.max_by("label", F.struct("size", "label")).alias("main"))
-    apart = labelled.join(main, "cluster").withColumn("stray", F.col("label") != F.col("main"))
-    strays = apart.filter("stray").groupBy("cluster").agg(F.ceil(F.sum("n") / PART_SHINGLES).alias("groups"))
-    apart = checkpointed(apart.join(strays, "cluster"))
-    if not apart.isEmpty():
-        own = apart.filter("stray").withColumn("group", F.pmod(F.xxhash64("node"), "groups"))
-        parts = apart.select("cluster", F.col("part").alias("other")).distinct()
-        asked = own.join(parts, "cluster").select("node", "same", "label", "cluster", "group", F.col("other").alias("part"), "stray")
-        met = apart.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
-        both = asked.unionByName(met.select("node", "same", "label", "cluster", "group", "part", F.lit(False).alias("stray")))
-        crossing = (
-            sets_of(apart)
-            .join(both, ["node", "same"])
-            .groupBy("cluster", "group", "part")
-            .applyInArrow(lambda t: _as_links(cross_links(t, percent)), "a long, b long")
-        )
-        joined = connected_components(links.unionByName(crossing))
+    if split:
+        links = links.unionByName(_links_across(large, joined, sets_of, percent))
+        joined = connected_components(links)
 
     found = classes.select("same", "first").join(joined.withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")
