@@ -139,7 +139,9 @@ def ingest_payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint makes a restarted run resume without losing or repeating a
     message."""
     root = snapshots.new_run_dir(spark, "ingest_payment_messages")
-    source = spark.readStream.schema(MESSAGE_SCHEMA).parquet(tables.table_path(tables_dir, "payment_messages"))
+    # A stream takes a plain path for a folder; as a pattern it may also be one file.
+    path = tables.table_path(tables_dir, "payment_message[s]")
+    source = spark.readStream.schema(MESSAGE_SCHEMA).parquet(path)
     app = RiskStreamApp(spark, root, lambda: source, _stored_profiles(tables_dir), queries=["ingest"],
                         trigger={"availableNow": True})
     app.start()
