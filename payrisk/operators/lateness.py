@@ -2,10 +2,9 @@
 
 The "largest event time among earlier messages" is a running maximum over the
 whole topic in broker order. One unpartitioned window would put the topic in a
-single task, so the maximum is built in three bounded levels: a running
-maximum inside each broker second (a window partitioned by second), a prefix
-over the seconds of each day (partitioned by day, at most 86,400 rows each),
-and a prefix over the days (one row per day).
+single task, so the messages are first cut into ranges of that order, and the
+maximum is built in two levels: within each range, and over the ranges. Many
+messages with the same broker time spread over ranges by their offsets.
 """
 
 from __future__ import annotations
@@ -13,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrisk.sources.snapshots import new_run_dir
+
+DELIVERY_ORDER = ("broker_time", "partition", "offset")
 MICROS = 1_000_000
 
 
@@ -20,35 +22,30 @@ def _seconds_between(later: F.Column, earlier: F.Column) -> F.Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(float(MICROS))
 
 
-def _before(*partition: str, order: str) -> Window:
-    spec = Window.partitionBy(*partition) if partition else Window
-    return spec.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def message_lateness(
     valid: DataFrame,
     watermark_delay_seconds: int = 120,
     window_seconds: int = 60,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """valid: valid_messages(...) rows (partition, offset, broker_time,
     user_id, event_time, ...). One row per message with delay_seconds,
-    lag_seconds and late."""
-    sec = F.floor(F.unix_micros("broker_time") / F.lit(MICROS))
-    rows = (
-        valid.select("partition", "offset", "broker_time", "user_id", "event_time")
-        .withColumn("_sec", sec)
-        .withColumn("_day", F.floor(F.col("_sec") / F.lit(86400)))
-    )
-    within = Window.partitionBy("_sec").orderBy("broker_time", "partition", "offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    rows = rows.withColumn("_max_in_sec", F.max("event_time").over(within))
-    per_sec = rows.groupBy("_sec", "_day").agg(F.max("event_time").alias("_sec_max"))
-    per_sec = per_sec.withColumn("_max_before_sec", F.max("_sec_max").over(_before("_day", order="_sec")))
-    per_day = per_sec.groupBy("_day").agg(F.max("_sec_max").alias("_day_max"))
-    per_day = per_day.select("_day", F.max("_day_max").over(_before(order="_day")).alias("_max_before_day"))
-    joined = rows.join(per_sec.select("_sec", "_max_before_sec"), "_sec").join(per_day, "_day")
-    prior = F.greatest(F.col("_max_in_sec"), F.col("_max_before_sec"), F.col("_max_before_day"))
+    lag_seconds, late and the columns to keep. The ranges are written to the
+    shared folder, so that every later step sees the same ones."""
+    spark = valid.sparkSession
+    rows = valid.select("partition", "offset", "broker_time", "user_id", "event_time", *keep)
+    ranged = rows.repartitionByRange(*DELIVERY_ORDER).withColumn("_range", F.spark_partition_id())
+    path = f"{new_run_dir(spark, 'message_lateness')}/ranges"
+    ranged.write.parquet(path)
+    rows = spark.read.schema(ranged.schema).parquet(path)
+
+    earlier = (Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_range").orderBy(*DELIVERY_ORDER).rowsBetween(*earlier)
+    over_ranges = Window.orderBy("_range").rowsBetween(*earlier)  # one row for each range
+    ranges = rows.groupBy("_range").agg(F.max("event_time").alias("_max"))
+    ranges = ranges.select("_range", F.max("_max").over(over_ranges).alias("_max_before"))
+    joined = rows.withColumn("_max_within", F.max("event_time").over(within)).join(ranges, "_range")
+    prior = F.greatest("_max_within", "_max_before")
     win_end_us = (
         F.floor(F.unix_micros("event_time") / F.lit(window_seconds * MICROS)) + F.lit(1)
     ) * F.lit(window_seconds * MICROS)
@@ -61,6 +58,7 @@ def message_lateness(
         _seconds_between(F.col("broker_time"), F.col("event_time")).alias("delay_seconds"),
         _seconds_between(prior, F.col("event_time")).alias("lag_seconds"),
         F.coalesce(late, F.lit(False)).alias("late"),
+        *keep,
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.signals import velocity_prob
-from payrisk.operators import checks, ingest, inject, lateness, locations, reads
+from payrisk.operators import checks, ingest, inject, lateness, ledger, locations, reads, review
 from payrisk.operators import events as ev
 from payrisk.operators.profiles import build_profiles, merge_profiles, PROFILE_COLUMNS
 from payrisk.operators.scoring import (
@@ -230,6 +230,46 @@ def topic_scores_refreshed_baseline(spark: SparkSession, tables_dir: str) -> Dat
     return _topic_scores(spark, tables_dir, refreshed)
 
 
+# ------------------------------------------------------------------ reviews
+
+
+def payment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean payment history from the export and the topic, without re-sent
+    copies, published as a table after quarantining invalid rows."""
+    payments, messages = tables.payments(spark, tables_dir), tables.payment_messages(spark, tables_dir)
+    publish(spark, ingest.payment_rejects(payments), "payments_quarantine")
+    publish(spark, ingest.message_rejects(messages), "messages_quarantine")
+    history = ledger.payment_ledger(ingest.valid_payments(payments), ingest.valid_messages(messages))
+    return publish(spark, history, "payment_ledger")
+
+
+def point_in_time_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export's windows scored against each user's profile just before them,
+    as a live detector would have: never against themselves or later payments."""
+    units = window_units(_valid_payments(spark, tables_dir), DEFAULT.window)
+    return review.point_in_time_scores(units, tables.user_profiles(spark, tables_dir), DEFAULT)
+
+
+def late_score_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restated scores of the topic's windows that lost late messages, beside the
+    live ones; published as a table of their own."""
+    valid = ingest.valid_messages(tables.payment_messages(spark, tables_dir))
+    judged = lateness.message_lateness(valid, keep=("amount",))
+    baseline = stored_baseline(tables.user_profiles(spark, tables_dir))
+    return publish(spark, review.late_corrections(judged, baseline, DEFAULT), "window_scores_corrected")
+
+
+def threshold_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts raised and labelled fraud caught under 18 combinations of thresholds."""
+    fraud = F.count_if("is_fraud_simulated").alias("n_fraud")
+    units = window_units(_valid_payments(spark, tables_dir), DEFAULT.window, extra_aggs=[fraud])
+    baseline = stored_baseline(tables.user_profiles(spark, tables_dir))
+    windows = finish_windows(units).join(baseline, "user_id", "left")
+    return review.threshold_report(
+        windows, DEFAULT, velocity=(2, 3, 5), amount=(250, 500, 1000), deviation=(2.0, 3.0)
+    )
+
+
 # ------------------------------------------------------------------ stored tables
 
 
