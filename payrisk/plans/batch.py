@@ -239,8 +239,12 @@ def payment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     payments, messages = tables.payments(spark, tables_dir), tables.payment_messages(spark, tables_dir)
     publish(spark, ingest.payment_rejects(payments), "payments_quarantine")
     publish(spark, ingest.message_rejects(messages), "messages_quarantine")
-    history = ledger.payment_ledger(ingest.valid_payments(payments), ingest.valid_messages(messages))
-    return publish(spark, history, "payment_ledger")
+    folder, parsed = snapshots.new_run_dir(spark, "payment_ledger"), []
+    for name, rows in (("payments", ingest.valid_payments(payments)), ("messages", ingest.valid_messages(messages))):
+        typed = rows.select(*ledger.VALUES)  # written, as the ledger reads its input several times
+        typed.write.parquet(f"{folder}/{name}")
+        parsed.append(spark.read.schema(typed.schema).parquet(f"{folder}/{name}"))
+    return publish(spark, ledger.payment_ledger(*parsed), "payment_ledger")
 
 
 def point_in_time_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
