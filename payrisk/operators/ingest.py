@@ -131,18 +131,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def ingest_messages(messages: DataFrame) -> DataFrame:
-    """parse_messages plus the valid flag, for the landed/quarantine split."""
-    return parse_messages(messages).withColumn(
+    """Every message with its source position, broker time and a valid flag."""
+    keep = ["partition", "offset", "broker_time"]
+    parsed = _parsed(messages.withColumnRenamed("timestamp", "broker_time"), keep)
+    return _add_event_time(parsed.select(*keep, *FIELDS)).withColumn(
         "valid", is_valid(F.col("user_id"), F.col("event_time"), F.col("amount"))
     )
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Valid messages with their source position and broker time."""
-    parsed = _parsed(messages.withColumnRenamed("timestamp", "broker_time"), ["partition", "offset", "broker_time"])
-    return _add_event_time(parsed.select("partition", "offset", "broker_time", *FIELDS)).where(
-        is_valid(F.col("user_id"), F.col("event_time"), F.col("amount"))
-    )
+    return ingest_messages(messages).where("valid").drop("valid")
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:

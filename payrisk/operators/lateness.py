@@ -27,15 +27,19 @@ def message_lateness(
     watermark_delay_seconds: int = 120,
     window_seconds: int = 60,
     keep: tuple[str, ...] = (),
+    newest_before: int | None = None,
+    ranges_dir: str | None = None,
 ) -> DataFrame:
     """valid: valid_messages(...) rows (partition, offset, broker_time,
     user_id, event_time, ...). One row per message with delay_seconds,
-    lag_seconds, late and the columns to keep. The ranges are written to the
-    shared folder, so that every later step sees the same ones."""
+    lag_seconds, late and the columns to keep. newest_before is the newest event
+    time (microseconds) of messages delivered before these. The ranges are written
+    to ranges_dir, by default a new one in the shared folder, so that every later
+    step sees the same ones."""
     spark = valid.sparkSession
     rows = valid.select("partition", "offset", "broker_time", "user_id", "event_time", *keep)
     ranged = rows.repartitionByRange(*DELIVERY_ORDER).withColumn("_range", F.spark_partition_id())
-    path = f"{new_run_dir(spark, 'message_lateness')}/ranges"
+    path = ranges_dir or f"{new_run_dir(spark, 'message_lateness')}/ranges"
     ranged.write.parquet(path)
     rows = spark.read.schema(ranged.schema).parquet(path)
 
@@ -45,7 +49,7 @@ def message_lateness(
     ranges = rows.groupBy("_range").agg(F.max("event_time").alias("_max"))
     ranges = ranges.select("_range", F.max("_max").over(over_ranges).alias("_max_before"))
     joined = rows.withColumn("_max_within", F.max("event_time").over(within)).join(ranges, "_range")
-    prior = F.greatest("_max_within", "_max_before")
+    prior = F.greatest("_max_within", "_max_before", F.timestamp_micros(F.lit(newest_before).cast("bigint")))
     win_end_us = (
         F.floor(F.unix_micros("event_time") / F.lit(window_seconds * MICROS)) + F.lit(1)
     ) * F.lit(window_seconds * MICROS)

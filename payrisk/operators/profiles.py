@@ -92,9 +92,3 @@ def merge_profiles(stored: DataFrame, new: DataFrame) -> DataFrame:
         .otherwise(F.col("s_last_updated"))
         .alias("last_updated"),
     )
-
-
-def running_profiles_from_parts(parts: DataFrame) -> DataFrame:
-    """Profiles from the running aggregate of a stream (see profile_parts
-    with countries='set')."""
-    return finish_profiles(parts)

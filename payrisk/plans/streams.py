@@ -2,13 +2,12 @@
 
 Offline, the stored topic is replayed into a file topic in broker-time order,
 one segment per step (see streaming.replay), and the application's queries
-process each segment as one micro-batch. With a broker, the same application
+process each segment as one micro-batch. Results do not depend on the steps. With a broker, the same application
 reads payrisk.sources.topic.kafka_stream instead.
 """
 
 from __future__ import annotations
 
-import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +24,8 @@ from payrisk.streaming.replay import run_steps, segments_by_position, segments_b
 from payrisk.streaming.sinks import WindowSink
 from payrisk.streaming.windows import stream_windows
 
-log = logging.getLogger(__name__)
-
-# Replay step of the stored topic: twelve hours of broker time per micro-batch.
-REPLAY_SPAN_SECONDS = 12 * 3600
+# Replay step of the stored topic: a day of broker time per micro-batch.
+REPLAY_SPAN_SECONDS = 24 * 3600
 # Restart jobs stop the application this long after publishing a segment.
 INTERRUPT_AFTER_SECONDS = 0.5
 # Replay of the payment export: rows per micro-batch, in file order.
@@ -39,20 +36,20 @@ def _stored_profiles(tables_dir: str):
     return lambda spark: tables.user_profiles(spark, tables_dir)
 
 
-def replay_topic(spark: SparkSession, tables_dir: str, job: str, queries, merge_base: bool = True,
-                 stop_after: int | None = None, alerts: bool = False) -> RiskStreamApp:
+def replay_topic(spark: SparkSession, tables_dir: str, job: str, queries: tuple[str, ...],
+                 stop_after: int | None = None, **options) -> RiskStreamApp:
     """Runs the application over the stored topic, step by step.
 
     With stop_after=k the application is stopped after k steps and started
     again from its checkpoints for the remaining steps, as after a crash.
+    options go to the application.
     """
     root = snapshots.new_run_dir(spark, job)
     topic = FileTopic(f"{root}/topic")
     messages = tables.payment_messages(spark, tables_dir)
     tagged, steps = segments_by_time(messages, "timestamp", REPLAY_SPAN_SECONDS)
     app = RiskStreamApp(spark, root, lambda: topic.stream(spark), _stored_profiles(tables_dir),
-                        queries=queries, merge_base=merge_base, alerts=alerts,
-                        state_partitions=spark.sparkContext.defaultParallelism)
+                        queries=queries, state_partitions=spark.sparkContext.defaultParallelism, **options)
     first, rest = (steps, []) if stop_after is None else (steps[:stop_after], steps[stop_after:])
     app.start()
     try:
@@ -68,49 +65,45 @@ def replay_topic(spark: SparkSession, tables_dir: str, job: str, queries, merge_
             run_steps(topic, tagged, rest[1:], app.queries, after=app.note_progress)
     finally:
         app.stop()
-    # The run's report: input rows and late drops per query, kept beside its tables.
+    # The run's report: input rows per query and late messages, kept beside its tables.
     snapshots.write_version(spark, app.metrics().coalesce(1), app.table("metrics"))
-    log.info("%s: rows dropped as late by the window query: %d", job, app.dropped_rows())
     return app
 
 
 def stream_velocity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows of the topic, each emitted once when the watermark passes it."""
-    return replay_topic(spark, tables_dir, "stream_velocity_windows", ["windows"]).windows()
+    return replay_topic(spark, tables_dir, "stream_velocity_windows", ("windows",)).windows()
 
 
 def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The valid messages the window query drops as late (its side output)."""
-    app = replay_topic(spark, tables_dir, "stream_late_rows", ["windows", "audit"])
-    return app.late_rows()
+    """The valid messages left out of the windows, as they came too late."""
+    return replay_topic(spark, tables_dir, "stream_late_rows", ("windows",)).late_rows()
 
 
 def stream_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of closed windows of the topic, quarantining invalid messages."""
-    return replay_topic(spark, tables_dir, "stream_risk_scoring", ["scoring", "audit", "ingest"]).scores()
+    return replay_topic(spark, tables_dir, "stream_risk_scoring", ("scoring",)).scores()
 
 
 def stream_risk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MEDIUM and HIGH windows, each raised once when its window closes."""
-    return replay_topic(spark, tables_dir, "stream_risk_alerts", ["scoring"], alerts=True).alerts()
+    return replay_topic(spark, tables_dir, "stream_risk_alerts", ("scoring",), alerts=True).alerts()
 
 
 def stream_running_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lifetime profiles of the topic alone, as a running aggregate."""
-    app = replay_topic(spark, tables_dir, "stream_running_profiles", ["profiles"], merge_base=False)
-    return app.latest_profiles()
+    return replay_topic(spark, tables_dir, "stream_running_profiles", ("profiles",)).running_profiles()
 
 
 def stream_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored profiles kept current from the topic, one snapshot per batch."""
-    return replay_topic(spark, tables_dir, "stream_profile_upsert", ["profiles", "ingest"]).latest_profiles()
+    """The stored profiles kept current from the topic; each batch writes the users it touched."""
+    return replay_topic(spark, tables_dir, "stream_profile_upsert", ("profiles",)).profiles()
 
 
 def risk_stream_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole application side by side; returns each query's input rows
-    and late drops."""
-    app = replay_topic(spark, tables_dir, "risk_stream_app", ["scoring", "profiles", "audit", "ingest"])
-    return app.metrics()
+    and the late messages."""
+    return replay_topic(spark, tables_dir, "risk_stream_app", ("scoring", "profiles")).metrics()
 
 
 def _crash_point(spark: SparkSession, tables_dir: str) -> int:
@@ -122,13 +115,13 @@ def _crash_point(spark: SparkSession, tables_dir: str) -> int:
 def stream_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring stopped halfway and resumed from its checkpoint."""
     stop = _crash_point(spark, tables_dir)
-    return replay_topic(spark, tables_dir, "stream_restart_resume", ["scoring"], stop_after=stop).scores()
+    return replay_topic(spark, tables_dir, "stream_restart_resume", ("scoring",), stop_after=stop).scores()
 
 
 def stream_profile_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile upkeep stopped halfway and resumed from its checkpoint."""
     stop = _crash_point(spark, tables_dir)
-    return replay_topic(spark, tables_dir, "stream_profile_restart", ["profiles"], stop_after=stop).latest_profiles()
+    return replay_topic(spark, tables_dir, "stream_profile_restart", ("profiles",), stop_after=stop).profiles()
 
 
 def ingest_payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +135,7 @@ def ingest_payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A stream takes a plain path for a folder; as a pattern it may also be one file.
     path = tables.table_path(tables_dir, "payment_message[s]")
     source = spark.readStream.schema(MESSAGE_SCHEMA).parquet(path)
-    app = RiskStreamApp(spark, root, lambda: source, _stored_profiles(tables_dir), queries=["ingest"],
+    app = RiskStreamApp(spark, root, lambda: source, _stored_profiles(tables_dir), queries=(),
                         trigger={"availableNow": True})
     app.start()
     try:

@@ -20,7 +20,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.sources.tables import PROFILE_FIELDS
+from payrisk.sources.tables import PROFILE_FIELDS, ddl
+
+PROFILES = "USER_STATISTICS"
+SCORES = "FRAUD_VELOCITY_WINDOWS"
 
 SCORE_TABLE_DDL = """(
   "user_id" {user_type} NOT NULL,
@@ -219,3 +222,12 @@ def embedded_derby(name: str | None = None) -> JdbcDatabase:
 def typed_profiles(df: DataFrame) -> DataFrame:
     """Profile columns cast to their documented types (JDBC reads may widen them)."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in PROFILE_FIELDS])
+
+
+def read_profiles(spark: SparkSession, db: JdbcDatabase, partitions: int = 8) -> DataFrame:
+    """The profile table read in parallel user_id ranges; a missing table
+    means no profiles yet."""
+    try:
+        return typed_profiles(db.read_partitioned(spark, PROFILES, "user_id", partitions))
+    except MissingTable:
+        return spark.createDataFrame([], ddl(PROFILE_FIELDS))

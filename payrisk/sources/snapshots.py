@@ -61,13 +61,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(jpath)]
-
-
 def _committed(spark: SparkSession, table: str) -> dict[int, str]:
     """version -> the first committed directory of that version (one glob for
     the commit markers of all versions)."""
@@ -83,10 +76,6 @@ def _committed(spark: SparkSession, table: str) -> dict[int, str]:
     return out
 
 
-def committed_versions(spark: SparkSession, table: str) -> dict[int, str]:
-    return _committed(spark, table)
-
-
 def latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
     versions = [v for v in _committed(spark, table) if below is None or v < below]
     return max(versions) if versions else None
@@ -130,10 +119,10 @@ def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> D
     return reader.parquet(_committed(spark, table)[version])
 
 
-def read_all_versions(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """Union of every committed version (for append-style tables whose
-    versions are micro-batches)."""
-    paths = list(_committed(spark, table).values())
+def read_all_versions(spark: SparkSession, table: str, schema: str, after: int = -1) -> DataFrame:
+    """Union of every committed version above `after` (for append-style tables
+    whose versions are micro-batches)."""
+    paths = [path for version, path in _committed(spark, table).items() if version > after]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -149,6 +138,18 @@ def publish_dir(spark: SparkSession, staging: str, final: str) -> str:
     return final
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Removes a working folder that the caller has made itself."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path pattern matches anything."""
+    fs, jpath = _hadoop_fs(spark, pattern)
+    return bool(fs.globStatus(jpath))
+
+
 def ensure_dir(spark: SparkSession, path: str) -> None:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):

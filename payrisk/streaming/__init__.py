@@ -1,2 +1,2 @@
-"""Structured Streaming: the windowed velocity stream, its late-row audit,
-the scoring and profile sinks, and the application running them side by side."""
+"""Structured Streaming: landing of the topic, windows, the scoring and profile
+sinks, and the application running them side by side."""

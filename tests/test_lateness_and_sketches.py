@@ -71,9 +71,9 @@ def test_approximate_locations_within_bound(spark, data_dir):
         assert abs(merged[u] - e) <= max(1 if e <= 10 else 0, 0.15 * e)
 
 
-def test_stream_windows_agree_with_batch_and_audit(spark, data_dir):
+def test_stream_windows_leave_out_exactly_the_late_messages(spark, data_dir):
     tables_dir = f"{data_dir}/sf0.001"
-    app = streams.replay_topic(spark, tables_dir, "test-consistency", ["scoring", "audit"])
+    app = streams.replay_topic(spark, tables_dir, "test-consistency", ("windows",))
     streamed = app.windows()
     late = app.late_rows()
     valid = ingest.valid_messages(tables.payment_messages(spark, tables_dir))
@@ -83,9 +83,11 @@ def test_stream_windows_agree_with_batch_and_audit(spark, data_dir):
         F.col("window_end") <= F.lit(final_wm))
     assert streamed.count() == expected.count()
     assert streamed.exceptAll(expected.select(*streamed.columns)).count() == 0
-    # Everything the stream dropped is late by the per-message rule too.
+    # The steps of the replay do not matter: late is what is late in one pass over the topic.
     ideal = lateness.message_lateness(valid).where("late").select("partition", "offset")
-    assert late.select("partition", "offset").exceptAll(ideal).count() == 0
+    found = late.select("partition", "offset")
+    assert ideal.count() > 0
+    assert found.exceptAll(ideal).count() == 0 and ideal.exceptAll(found).count() == 0
 
 
 def test_lateness_summary_adds_up(spark, data_dir):

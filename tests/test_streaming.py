@@ -53,7 +53,7 @@ def make_app(spark, root):
     topic = FileTopic(f"{root}/topic")
     base = spark.createDataFrame([], PROFILE_SCHEMA)
     app = RiskStreamApp(spark, root, lambda: topic.stream(spark), lambda s: base,
-                        queries=["scoring", "profiles", "audit"])
+                        queries=("scoring", "profiles"))
     return topic, app
 
 
@@ -79,8 +79,8 @@ def test_timeline(spark, root):
         late = [(r.user_id, r.event_time) for r in app.late_rows().collect()]
         assert late == [(1, dt.datetime(2024, 1, 1, 10, 0, 20))]
         app.stop()
-        assert app.dropped_rows() == 1
-        profiles = {r.user_id: r for r in app.latest_profiles().collect()}
+        assert {r["query"]: r.late_messages for r in app.metrics().collect()}["ingest"] == 1
+        profiles = {r.user_id: r for r in app.profiles().collect()}
         assert profiles[1].total_transactions == 5 and profiles[1].total_amount == pytest.approx(1100.0)
         assert set(profiles) == {1, 2, 9}
     finally:
@@ -110,7 +110,7 @@ def test_restart_with_partial_write_and_replay(spark, root):
             app2.process_all_available()
         assert emitted(app2) == EMITTED_AFTER[-1]
         assert app2.late_rows().count() == 1
-        profiles = {r.user_id: r for r in app2.latest_profiles().collect()}
+        profiles = {r.user_id: r for r in app2.profiles().collect()}
         assert profiles[1].total_transactions == 5
     finally:
         app2.stop()
