@@ -70,11 +70,12 @@ def is_json_object(strict: Column) -> Column:
     return F.coalesce(strict.rlike(r"^\s*\{") & alone & member, F.lit(False))
 
 
-def json_string_field(strict: Column, name: str) -> Column:
+def json_string_field(strict: Column, variant: Column, name: str) -> Column:
     """True when the object's own field `name`, not a nested one, is a JSON
-    string. Objects that repeat a key are judged by their text."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(strict), f"$.{name}", "variant"))
-    return F.when(F.try_parse_json(strict).isNotNull(), F.coalesce(kind == "STRING", F.lit(False))).otherwise(
+    string. variant is the strict text parsed, NULL for objects that repeat a
+    key; these are judged by their text."""
+    kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{name}", "variant"))
+    return F.when(variant.isNotNull(), F.coalesce(kind == "STRING", F.lit(False))).otherwise(
         strict.rlike('"' + name + r'"\s*:\s*"')
     )
 

@@ -28,6 +28,8 @@ FIELDS = [
     "merchant",
     "is_fraud_simulated",
 ]
+PAYMENT_REJECT_COLUMNS = [*FIELDS, "reason"]
+MESSAGE_REJECT_COLUMNS = ["partition", "offset", "payload", "reason"]
 STRING_FIELDS = ["transaction_id", "timestamp", "currency", "country", "device", "merchant"]
 
 # The fixed nine-field payload schema of the topic.
@@ -54,7 +56,7 @@ def _with_event_time(payments: DataFrame) -> DataFrame:
     a generator, so the validity filters above stop there instead of being
     pushed into the scan with the parse inlined into them."""
     ts = event_time(F.col("timestamp"))
-    return payments.select(*FIELDS, F.inline(F.array(F.struct(ts.alias("event_time")))))
+    return payments.select(*FIELDS, _once(ts.alias("event_time")))
 
 
 def parse_payments(payments: DataFrame) -> DataFrame:
@@ -68,11 +70,16 @@ def valid_payments(payments: DataFrame) -> DataFrame:
     return _with_event_time(payments).where(is_valid(F.col("user_id"), F.col("event_time"), F.col("amount")))
 
 
+def reviewed_payments(payments: DataFrame) -> DataFrame:
+    """Every row with event_time and the first reason scoring must not use it,
+    NULL for valid rows."""
+    reason = reject_reason(F.col("user_id"), F.col("event_time"), F.col("amount"))
+    return _with_event_time(payments).withColumn("reason", reason)
+
+
 def payment_rejects(payments: DataFrame) -> DataFrame:
     """Rows scoring must not use, with the first reason each fails."""
-    typed = _with_event_time(payments)
-    reason = reject_reason(F.col("user_id"), F.col("event_time"), F.col("amount"))
-    return typed.select(*FIELDS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return reviewed_payments(payments).where(F.col("reason").isNotNull()).select(*PAYMENT_REJECT_COLUMNS)
 
 
 # ---------------------------------------------------------------- messages
@@ -83,18 +90,27 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", "timestamp", utf8_text(F.col("value")).alias("payload"))
 
 
+def _once(value: F.Column) -> F.Column:
+    """A named value computed once per row, as the output of a generator."""
+    return F.inline(F.array(F.struct(value)))
+
+
 def _parse_stage(df: DataFrame, payload: str, keep: list[str]) -> DataFrame:
     """Parses each payload once.
 
-    The object test, the typed struct and the field-type checks come out of
-    one generator (inline of a one-row array), so they are computed once per
-    message. Filters on the parsed fields (validity, reject reasons) stop at
-    the generator; pushed into a projection instead, they would inline and
-    re-run the parse for every field they read.
+    The strict text, its parsed form, and the typed struct with the field-type
+    checks each come out of a generator (inline of a one-row array), so each is
+    computed once per message, however often the next one uses it. Filters on
+    the parsed fields (validity, reject reasons) stop at the generator; pushed
+    into a projection instead, they would inline and re-run the parse for every
+    field they read.
     """
-    text, strict = F.col(payload), strict_json(F.col(payload))
-    checks = [json_string_field(strict, name).alias(f"_s_{name}") for name in [*STRING_FIELDS, "amount"]]
+    text, strict, variant = F.col(payload), F.col("_strict"), F.col("_variant")
+    checks = [json_string_field(strict, variant, name).alias(f"_s_{name}") for name in [*STRING_FIELDS, "amount"]]
     parsed = F.struct(is_json_object(strict).alias("_obj"), F.from_json(text, PAYLOAD_SCHEMA).alias("_j"), *checks)
+    columns = list(dict.fromkeys([*keep, payload]))
+    df = df.select(*columns, _once(strict_json(text).alias("_strict")))
+    df = df.select(*columns, "_strict", _once(F.try_parse_json(strict).alias("_variant")))
     return df.select(*keep, F.inline(F.array(parsed)))
 
 
@@ -122,7 +138,7 @@ def _add_event_time(df: DataFrame) -> DataFrame:
     """Appends event_time parsed once per row from the payload's timestamp
     text (a generator again, so validity filters do not re-parse it)."""
     ts = event_time(F.col("timestamp"))
-    return df.select("*", F.inline(F.array(F.struct(ts.alias("event_time")))))
+    return df.select("*", _once(ts.alias("event_time")))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -144,15 +160,19 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return ingest_messages(messages).where("valid").drop("valid")
 
 
-def message_rejects(messages: DataFrame) -> DataFrame:
-    """Messages failing validation, with the payload text and first reason."""
+def reviewed_messages(messages: DataFrame) -> DataFrame:
+    """Every message parsed, with its payload text and the first reason it fails
+    validation, NULL for valid messages."""
     parsed = _add_event_time(_parsed(messages, ["partition", "offset"]))
     reason = F.when(~F.col("_obj"), F.lit("payload")).otherwise(
         reject_reason(F.col("user_id"), F.col("event_time"), F.col("amount"))
     )
-    return parsed.select("partition", "offset", "payload", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return parsed.select("partition", "offset", "payload", *FIELDS, "event_time", reason.alias("reason"))
+
+
+def message_rejects(messages: DataFrame) -> DataFrame:
+    """Messages failing validation, with the payload text and first reason."""
+    return reviewed_messages(messages).where(F.col("reason").isNotNull()).select(*MESSAGE_REJECT_COLUMNS)
 
 
 # ---------------------------------------------------------------- encoding

@@ -171,6 +171,38 @@ def events_risk_scores_sensitive(spark: SparkSession, tables_dir: str) -> DataFr
 # ------------------------------------------------------------------ backfills
 
 
+SCORING_INPUT = ("user_id", "event_time", "amount", "country")
+
+
+def _quarantine(spark: SparkSession, reviewed: DataFrame, table: str, rejects: list[str],
+                used: tuple[str, ...] = SCORING_INPUT) -> DataFrame:
+    """Publishes the rejected rows as `table` and returns the used columns of the
+    valid ones. Both come from one written copy, so each row is parsed once; of
+    valid rows the copy holds only the used columns."""
+    rejected = F.col("reason").isNotNull()
+    slim = [F.col(c) if c in used else F.when(rejected, F.col(c)).alias(c) for c in reviewed.columns]
+    copy, path = reviewed.select(*slim), f"{snapshots.new_run_dir(spark, table)}/reviewed"
+    copy.write.parquet(path)
+    rows = spark.read.schema(copy.schema).parquet(path)
+    publish(spark, rows.where(rejected).select(*rejects), table)
+    return rows.where(~rejected).select(*used)
+
+
+def _quarantined_payments(spark: SparkSession, tables_dir: str, used: tuple[str, ...] = SCORING_INPUT) -> DataFrame:
+    reviewed = ingest.reviewed_payments(tables.payments(spark, tables_dir))
+    return _quarantine(spark, reviewed, "payments_quarantine", ingest.PAYMENT_REJECT_COLUMNS, used)
+
+
+def _quarantined_messages(spark: SparkSession, tables_dir: str, used: tuple[str, ...] = SCORING_INPUT) -> DataFrame:
+    reviewed = ingest.reviewed_messages(tables.payment_messages(spark, tables_dir))
+    return _quarantine(spark, reviewed, "messages_quarantine", ingest.MESSAGE_REJECT_COLUMNS, used)
+
+
+def _minute_scores(valid: DataFrame, profiles: DataFrame) -> DataFrame:
+    windows = finish_windows(window_units(valid, "1 minute")).select(*WINDOW_COLUMNS)
+    return score(windows, stored_baseline(profiles), DEFAULT)
+
+
 def backfill_scores_frame(spark: SparkSession, tables_dir: str, p: ScoringParams = DEFAULT) -> DataFrame:
     return _stored_scores(spark, tables_dir, p)
 
@@ -179,11 +211,8 @@ def backfill_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every minute window of the export against the stored profiles,
     quarantines invalid rows and publishes the scores partitioned by the UTC
     date of window_end; a rerun publishes a new version that replaces it."""
-    payments = tables.payments(spark, tables_dir)
-    publish(spark, ingest.payment_rejects(payments), "payments_quarantine")
-    scored = backfill_scores_frame(spark, tables_dir).withColumn(
-        "date", checks.utc_date(F.col("window_end"))
-    )
+    scored = _minute_scores(_quarantined_payments(spark, tables_dir), tables.user_profiles(spark, tables_dir))
+    scored = scored.withColumn("date", checks.utc_date(F.col("window_end")))
     out = publish(spark, scored, "window_scores_backfill", partition_by=["date"])
     return out.select(*SCORE_COLUMNS)
 
@@ -191,9 +220,7 @@ def backfill_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds every user's profile from the export and publishes it as the
     profile table, after quarantining invalid rows."""
-    payments = tables.payments(spark, tables_dir)
-    publish(spark, ingest.payment_rejects(payments), "payments_quarantine")
-    profiles = build_profiles(ingest.valid_payments(payments))
+    profiles = build_profiles(_quarantined_payments(spark, tables_dir))
     return publish(spark, profiles, "user_profiles_backfill").select(*PROFILE_COLUMNS)
 
 
@@ -211,11 +238,7 @@ def refresh_profiles_from_payments(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _topic_scores(spark: SparkSession, tables_dir: str, profiles: DataFrame) -> DataFrame:
-    messages = tables.payment_messages(spark, tables_dir)
-    publish(spark, ingest.message_rejects(messages), "messages_quarantine")
-    valid = ingest.valid_messages(messages).select("user_id", "event_time", "amount", "country")
-    windows = finish_windows(window_units(valid, "1 minute")).select(*WINDOW_COLUMNS)
-    return score(windows, stored_baseline(profiles), DEFAULT)
+    return _minute_scores(_quarantined_messages(spark, tables_dir), profiles)
 
 
 def replay_topic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,15 +259,9 @@ def topic_scores_refreshed_baseline(spark: SparkSession, tables_dir: str) -> Dat
 def payment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One clean payment history from the export and the topic, without re-sent
     copies, published as a table after quarantining invalid rows."""
-    payments, messages = tables.payments(spark, tables_dir), tables.payment_messages(spark, tables_dir)
-    publish(spark, ingest.payment_rejects(payments), "payments_quarantine")
-    publish(spark, ingest.message_rejects(messages), "messages_quarantine")
-    folder, parsed = snapshots.new_run_dir(spark, "payment_ledger"), []
-    for name, rows in (("payments", ingest.valid_payments(payments)), ("messages", ingest.valid_messages(messages))):
-        typed = rows.select(*ledger.VALUES)  # written, as the ledger reads its input several times
-        typed.write.parquet(f"{folder}/{name}")
-        parsed.append(spark.read.schema(typed.schema).parquet(f"{folder}/{name}"))
-    return publish(spark, ledger.payment_ledger(*parsed), "payment_ledger")
+    used = tuple(ledger.VALUES)
+    payments, messages = _quarantined_payments(spark, tables_dir, used), _quarantined_messages(spark, tables_dir, used)
+    return publish(spark, ledger.payment_ledger(payments, messages), "payment_ledger")
 
 
 def point_in_time_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
