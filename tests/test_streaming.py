@@ -192,3 +192,61 @@ def test_restart_mid_batch_gives_uninterrupted_results(spark, data_dir):
     profiles = streams.stream_profile_upsert(spark, tables_dir)
     restarted = streams.stream_profile_restart(spark, tables_dir)
     assert restarted.exceptAll(profiles).count() == 0 and restarted.count() == profiles.count()
+
+
+def test_batch_that_fails_before_it_appears_keeps_late_messages(spark, root, monkeypatch):
+    from payrisk.operators.ingest import ingest_messages
+    from payrisk.streaming.landing import Landing
+
+    landing = Landing(f"{root}/landed")
+    landing(ingest_messages(records(spark, FILES[2], 0)), 0)
+    late = ingest_messages(records(spark, FILES[3], 2))
+
+    def lost(*args):
+        raise IOError("lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(snapshots, "publish_dir", lost)
+        with pytest.raises(IOError):
+            landing(late, 1)
+    assert landing.late_rows(spark).count() == 0
+    for _ in range(2):  # replayed, and replayed again
+        landing(late, 1)
+        assert [r.offset for r in landing.late_rows(spark).collect()] == [2]
+
+
+def test_profile_changes_write_only_the_users_of_a_batch(spark, root):
+    from payrisk.operators.profiles import profile_parts
+    from payrisk.streaming.sinks import PROFILE_SCHEMA, ProfileChanges
+
+    def parts(*rows):
+        paid = spark.createDataFrame([(u, a, W("10:00"), "GB") for u, a in rows],
+                                     "user_id int, amount double, event_time timestamp, country string")
+        return profile_parts(paid, countries="set")
+
+    changes = ProfileChanges(f"{root}/profiles", compact_every=2)
+    changes(parts((1, 5.0), (2, 1.0), (3, 1.0)), 0)
+    changes(parts((1, 5.0), (1, 7.0)), 1)
+    changes(parts((2, 1.0), (2, 3.0)), 2)
+    changes(parts((2, 9.0), (2, 9.0)), 2)  # a replayed batch changes nothing
+    written = snapshots.read_all_versions(spark, changes.changes, PROFILE_SCHEMA)
+    assert sorted(r.user_id for r in written.collect()) == [1, 1, 2, 2, 3]
+    assert {r.user_id: r.total_amount for r in changes.newest(spark).collect()} == {1: 12.0, 2: 4.0, 3: 1.0}
+
+
+def test_live_scores_follow_the_profiles_in_a_database(spark, root):
+    from payrisk.params import ScoringParams, StreamParams
+    from payrisk.sources.jdbc import SCORES, embedded_derby, read_profiles
+
+    topic, db = FileTopic(f"{root}/topic"), embedded_derby()
+    app = RiskStreamApp(spark, root, lambda: topic.stream(spark), lambda s: read_profiles(s, db), database=db,
+                        follow_profiles=True, params=ScoringParams(amount_threshold=1.0),
+                        stream=StreamParams(watermark_delay="1 minute"))
+    with app:
+        for rows, offset in ((FILES[0], 0), (FILES[4], 4)):
+            topic.produce(records(spark, rows, offset))
+            app.process_all_available()
+    assert {r.user_id: r.total_transactions for r in app.profiles().collect()} == {1: 3, 2: 1, 9: 1}
+    scores = db.read(spark, SCORES).collect()
+    assert {(r.user_id, r.window_start) for r in scores} == {(1, W("10:00")), (1, W("10:01")), (2, W("10:00"))}
+    assert all(r.amount_prob > 0.5 for r in scores)
