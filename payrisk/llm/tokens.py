@@ -1,12 +1,14 @@
 """Fast whole-text tokenization with a vocabulary that drops white space.
 
 Such a tokenizer treats each word on its own, so the ids of a text are those of
-its words, and words are looked up in a table that fills as they appear.
+its words, and words are looked up in a table that fills as they appear. Only
+ASCII words are taken apart here; the tokenizer reads all others, and whole texts
+that hold one of its added tokens.
 """
 
 from __future__ import annotations
 
-import unicodedata
+from collections.abc import Iterable
 
 from tokenizers import Tokenizer
 
@@ -23,6 +25,10 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in _PLAIN} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 class WordIds(dict):
     """Ids of words, as little-endian unsigned 32-bit integers, by the word's bytes."""
 
@@ -30,26 +36,28 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.letters = _byte_letters()
+        self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MOST_WORDS:
             self.clear()
-        core = word.rstrip(PUNCTUATION)
-        if core and len(core) < len(word):
-            ids = self[core] + self[word[len(core) :]]
-        else:
-            ids = self._encode(word.decode())
-        self[word] = ids
+        self[word] = ids = self._ascii(word.lower()) if word.isascii() else self._encode(word)
         return ids
 
-    def _encode(self, word: str) -> bytes:
-        plain = unicodedata.normalize("NFC", word).lower()
-        if plain.isalpha():  # one run of letters: straight to the merges
-            letters = "".join(map(self.letters.__getitem__, plain.encode()))
-            ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+    def _ascii(self, word: bytes) -> bytes:
+        core = word.rstrip(PUNCTUATION)
+        if len(core) < len(word) and core[-1:].isalnum():  # the punctuation is a run of its own
+            return self[core] + self[word[len(core) :]]
+        if word.isalpha():  # one run of letters: straight to the merges
+            letters = "".join(map(self.letters.__getitem__, word))
+            return _packed(token.id for token in self.tokenizer.model.tokenize(letters))
+        return self._encode(word)
+
+    def _encode(self, text: bytes) -> bytes:
+        return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def text(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.lower().split()))
+        lower = text.lower()
+        if any(token in lower for token in self.added):  # these are matched before words are
+            return self._encode(text)
+        return b"".join(map(self.__getitem__, text.split()))

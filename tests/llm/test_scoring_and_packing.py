@@ -17,6 +17,7 @@ from payrisk.llm.markov import HiddenMarkov
 from payrisk.llm.packing import Limits, Packer, pack_documents
 from payrisk.llm.quality import fit_quality, quality_score
 from payrisk.llm.repetition import repetition_rules
+from payrisk.llm.tokens import WordIds
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -133,6 +134,16 @@ def test_packing_restores_every_text(docs, no_docs, texts):
     assert pack_documents(no_docs).count() == 0
 
 
+def test_word_ids_are_those_of_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = WordIds(file.read())
+    texts = ["He said \u201cyes\u201d. And \u201cno\u201d, twice", "\u00abBon\u00bb, wait\u2026. (5 \u20ac) It's IT'S", "\u039f\u0394\u039f\u03a3 \u039f\u0394\u039f\u03a3, H\u0331 J\u030c."]
+    texts += ["One.<|endoftext|> <|startoftext|>two <|ENDOFTEXT|>", "bell\x07. a\u00a0b\u2003c. \u0130x Stra\u00dfe!", "don't... 'tis a.b,c!? 12,5% --"]
+    for text in texts:
+        expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.text(text.encode()), "<u4").tolist() == expected, text
+
+
 def test_packer_keeps_all_limits():
     limits = Limits(tokens=64, segments=3, loss_tokens=20)
     packer, rng = Packer(limits), np.random.default_rng(3)
