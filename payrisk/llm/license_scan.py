@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cache
+from itertools import islice
 
 import pyarrow as pa
 import zstandard
@@ -61,43 +62,47 @@ def _templates() -> list[tuple[str, list[str], zstandard.ZstdCompressor, list[in
     return out
 
 
-def judge(before: list[str], after: list[str]) -> tuple[str, float, list[str]] | None:
+def judge(before: list[str], after: list[str]) -> tuple[str, float, list[str], int] | None:
     """The licence whose wording stands around a cue: the words before it, and
-    those from it on. Returns licence, share of agreeing words, differences."""
+    those from it on. Returns licence, share of agreeing words, differences, and
+    how many of the words from the cue on the notice takes up."""
     alone, ranked = zstandard.ZstdCompressor(write_content_size=False), []
     for name, words, knowing, cues in _templates():
         for cue in cues:
             block = before[len(before) - min(cue, len(before)) :] + after[: len(words) - cue]
             text = " ".join(block).encode()
             saved = len(alone.compress(text)) - len(knowing.compress(text))
-            ranked.append((saved / max(1, len(text)), name, words, block))
+            ranked.append((saved / max(1, len(text)), name, words, block, cue))
     best = None
-    for _, name, words, block in sorted(ranked, key=lambda r: -r[0])[:FINALISTS]:
+    for _, name, words, block, cue in sorted(ranked, key=lambda r: -r[0])[:FINALISTS]:
         same = SequenceMatcher(None, words, block, autojunk=False)
         share = 2 * sum(m.size for m in same.get_matching_blocks()) / (len(words) + len(block))
         if best is None or (share, len(words)) > (best[1], best[3]):
             changed = [
                 f"{' '.join(words[a:b])} > {' '.join(block[c:d])}" for kind, a, b, c, d in same.get_opcodes() if kind != "equal"
             ]
-            best = (name, share, changed, len(words))
-    return best[:3] if best else None
+            last = max((m.b + m.size for m in same.get_matching_blocks() if m.size), default=0)
+            best = (name, share, changed, len(words), last - min(cue, len(before)))
+    return (*best[:3], best[4]) if best else None
 
 
 def licences(text: bytes, least: float) -> list[dict]:
-    """The notices of one text, in order; cues of the same notice count once."""
+    """The notices of one text, in order. Each word belongs to one notice at most,
+    and the search goes on right after the last word of a notice."""
     found, upto = [], 0
     most = max(len(words) for _, words, _, _ in _templates())
     for cue in CUE.finditer(text):
         if cue.start() < upto:
             continue
         reach = 40 * most  # bytes on either side that surely hold enough words
-        before = words_in(text[max(0, cue.start() - reach) : cue.start()].decode(errors="ignore"))[-most:]
-        after = words_in(text[cue.start() : cue.end() + reach].decode(errors="ignore"))[:most]
-        best = judge(before, after)
+        before = words_in(text[max(upto, cue.start() - reach) : cue.start()].decode(errors="ignore"))[-most:]
+        ahead = text[cue.start() : cue.end() + reach].decode(errors="surrogateescape")
+        places = list(islice(WORD.finditer(ahead), most))
+        best = judge(before, [m[0].lower() for m in places])
         if best and best[1] >= least:
             found.append({"license": best[0], "agreement": best[1], "differences": best[2], "at": cue.start()})
-            end = text.find(b"\n", cue.end())
-            upto = len(text) if end < 0 else end
+            end = places[best[3] - 1].end() if best[3] > 0 else 0
+            upto = max(cue.end(), cue.start() + len(ahead[:end].encode(errors="surrogateescape")))
     return found
 
 

@@ -114,6 +114,13 @@ def test_licences():
     assert licences(b"I lost my driving licence on the way home.", 0.8) == []
 
 
+def test_licences_that_share_a_line():
+    text = "Caf\u00e9. Released under the MIT License. Licensed under the Apache License, Version 2.0. \u00c9t\u00e9. Licensed under CC BY 4.0."
+    found = licences(text.encode(), 0.8)
+    assert [n["license"] for n in found] == ["MIT", "Apache-2.0", "CC-BY-4.0"]
+    assert [text.encode()[n["at"] :][:7] for n in found] == [b"License"] * 3
+
+
 def test_packing_restores_every_text(docs, no_docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
