@@ -2,13 +2,15 @@
 
 A passage that may be a notice is compressed twice: alone, and with a licence's
 wording as a raw zstandard dictionary. The licence that shrinks it most knows
-its wording best. The best few are then compared word by word, and the closest
-is reported with the words that differ.
+its wording best. From there on, all that can still be closer are compared word by
+word, and the closest is reported with the words that differ. Lines with SPDX
+identifiers are read as they stand.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cache
@@ -21,6 +23,20 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.wordhash import utf8
 
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_GNU = (
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} Public License{2} "
+    "as published by the Free Software Foundation"
+)
+_LATER = ", either version {} of the License, or (at your option) any later version."
+
 #: Usual wording of licence notices, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -39,12 +55,67 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+     "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+     "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
+     "of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+     "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+     "substantial portions of the Software."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+     "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("BSD-2-Clause", f"{_BSD} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""),
+    ("BSD-3-Clause", f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to "
+     "endorse or promote products derived from this software without specific prior written permission."),
+    ("ISC", f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", f"{_ISC}. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+     "be held liable for any damages arising from the use of this software. Permission is granted to anyone to use "
+     "this software for any purpose, including commercial applications, and to alter it and redistribute it freely, "
+     "subject to the following restrictions"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+     "software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+     "distribute, execute, and transmit the Software, and to prepare derivative works of the Software"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("GPL-2.0", _GNU.format("program", "General", " version 2") + "."),
+    ("GPL-2.0-or-later", _GNU.format("program", "General", "") + _LATER.format("2")),
+    ("GPL-3.0-or-later", _GNU.format("program", "General", "") + _LATER.format("3")),
+    ("LGPL-2.1-or-later", _GNU.format("library", "Lesser General", "") + _LATER.format("2.1")),
+    ("LGPL-3.0-or-later", _GNU.format("program", "Lesser General", "") + _LATER.format("3")),
+    ("AGPL-3.0-or-later", _GNU.format("program", "Affero General", "") + _LATER.format("3")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+     "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+     "License 2.0 which is available at"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+     "to this work."),
+    *(
+        (f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+        for code, name in [
+            ("BY", "Attribution"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        ]
+    ),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
 ]
 
 #: Every notice holds one of these, so a text without them holds none.
-CUE = re.compile(rb"licen[cs]e|permission is hereby|redistribution and use|public domain", re.IGNORECASE)
+CUE = re.compile(
+    rb"licen[cs]e|permission (?:is hereby|is granted|to use)|redistribution and use|public domain|waived all copyright",
+    re.IGNORECASE,
+)
 WORD = re.compile(r"[\w.]*\w")
-FINALISTS = 4
+
+_ID = rb"[A-Za-z0-9](?:[\w.+:-]*[\w+])?"
+#: A line that names licences by identifier: one, or several with operators between.
+TAG = re.compile(rb"(?i:SPDX-License-Identifier):[ \t]*(\(*%b\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*%b\)*)*)" % (_ID, _ID))
+#: Its identifiers; what follows WITH is an exception, not a licence.
+TAGGED = re.compile(rb"(WITH[ \t]+)?\b(?!(?:AND|OR|WITH)[ \t])(%b)" % _ID)
 
 
 def words_in(text: str) -> list[str]:
@@ -52,54 +123,70 @@ def words_in(text: str) -> list[str]:
 
 
 @cache
-def _templates() -> list[tuple[str, list[str], zstandard.ZstdCompressor, list[int]]]:
-    """For each notice: licence, words, compressor that knows it, places of its cues."""
+def _templates() -> list[tuple[str, list[str], Counter, zstandard.ZstdCompressor, list[int]]]:
+    """For each notice: licence, words, their counts, compressor that knows it, places of its cues."""
     out = []
     for name, notice in NOTICES:
-        known = zstandard.ZstdCompressionDict(notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        words = words_in(notice)
+        known = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         cues = [len(words_in(notice[: m.start()])) for m in CUE.finditer(notice.encode())]
-        out.append((name, words_in(notice), zstandard.ZstdCompressor(dict_data=known, write_content_size=False), cues))
+        out.append((name, words, Counter(words), zstandard.ZstdCompressor(dict_data=known, write_content_size=False), cues))
     return out
 
 
-def judge(before: list[str], after: list[str]) -> tuple[str, float, list[str], int] | None:
+def judge(before: list[str], after: list[str], least: float) -> tuple[str, float, list[str], int] | None:
     """The licence whose wording stands around a cue: the words before it, and
-    those from it on. Returns licence, share of agreeing words, differences, and
-    how many of the words from the cue on the notice takes up."""
+    those from it on. Returns licence, share of agreeing words (at least `least`),
+    differences, and how many of the words from the cue on the notice takes up.
+
+    The wording with the most agreeing words less differing ones wins, so that a
+    whole notice goes before a shorter one that it begins with."""
     alone, ranked = zstandard.ZstdCompressor(write_content_size=False), []
-    for name, words, knowing, cues in _templates():
+    for name, words, counts, knowing, cues in _templates():
         for cue in cues:
             block = before[len(before) - min(cue, len(before)) :] + after[: len(words) - cue]
-            text = " ".join(block).encode()
-            saved = len(alone.compress(text)) - len(knowing.compress(text))
-            ranked.append((saved / max(1, len(text)), name, words, block, cue))
-    best = None
-    for _, name, words, block, cue in sorted(ranked, key=lambda r: -r[0])[:FINALISTS]:
+            most = (counts & Counter(block)).total()  # no order of the words agrees in more
+            if 2 * most >= least * (len(words) + len(block)):
+                text = " ".join(block).encode()
+                saved = len(alone.compress(text)) - len(knowing.compress(text))
+                ranked.append((saved, 3 * most - len(words) - len(block), name, words, block, cue))
+    best, top = None, 0
+    for _, bound, name, words, block, cue in sorted(ranked, key=lambda r: -r[0]):
+        if best and bound <= top:
+            continue
         same = SequenceMatcher(None, words, block, autojunk=False)
-        share = 2 * sum(m.size for m in same.get_matching_blocks()) / (len(words) + len(block))
-        if best is None or (share, len(words)) > (best[1], best[3]):
+        runs = [m for m in same.get_matching_blocks() if m.size]
+        agree = sum(m.size for m in runs)
+        share, gain = 2 * agree / (len(words) + len(block)), 3 * agree - len(words) - len(block)
+        if share >= least and (best is None or gain > top):
             changed = [
                 f"{' '.join(words[a:b])} > {' '.join(block[c:d])}" for kind, a, b, c, d in same.get_opcodes() if kind != "equal"
             ]
-            last = max((m.b + m.size for m in same.get_matching_blocks() if m.size), default=0)
-            best = (name, share, changed, len(words), last - min(cue, len(before)))
-    return (*best[:3], best[4]) if best else None
+            best, top = (name, share, changed, runs[-1].b + runs[-1].size - min(cue, len(before))), gain
+    return best
 
 
 def licences(text: bytes, least: float) -> list[dict]:
     """The notices of one text, in order. Each word belongs to one notice at most,
     and the search goes on right after the last word of a notice."""
     found, upto = [], 0
-    most = max(len(words) for _, words, _, _ in _templates())
+    most = max(len(words) for _, words, *_ in _templates())
     for cue in CUE.finditer(text):
         if cue.start() < upto:
             continue
+        tag = TAG.match(text, max(0, cue.start() - len("SPDX-")))
+        if tag:
+            for m in TAGGED.finditer(text, tag.start(1), tag.end()):
+                if not m[1]:
+                    found.append({"license": m[2].decode(), "agreement": 1.0, "differences": [], "at": m.start(2)})
+            upto = tag.end()
+            continue
         reach = 40 * most  # bytes on either side that surely hold enough words
         before = words_in(text[max(upto, cue.start() - reach) : cue.start()].decode(errors="ignore"))[-most:]
         ahead = text[cue.start() : cue.end() + reach].decode(errors="surrogateescape")
         places = list(islice(WORD.finditer(ahead), most))
-        best = judge(before, [m[0].lower() for m in places])
-        if best and best[1] >= least:
+        best = judge(before, [m[0].lower() for m in places], least)
+        if best:
             found.append({"license": best[0], "agreement": best[1], "differences": best[2], "at": cue.start()})
             end = places[best[3] - 1].end() if best[3] > 0 else 0
             upto = max(cue.end(), cue.start() + len(ahead[:end].encode(errors="surrogateescape")))
@@ -112,7 +199,7 @@ def find_licences(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Returns a row per row: doc_id and notices, an array of license (SPDX
     identifier), agreement (share of words in common with the usual wording, at
     least `least`), differences ("usual > found") and at (byte offset of the
-    word that gave it away). Null and empty texts have none. Rows are scanned on
+    word that gave it away). Other licences are found by SPDX identifier only. Null and empty texts have none. Rows are scanned on
     their own, so repeated rows get equal results.
     """
     notice = pa.struct(

@@ -121,6 +121,42 @@ def test_licences_that_share_a_line():
     assert [text.encode()[n["at"] :][:7] for n in found] == [b"License"] * 3
 
 
+def test_common_notices_as_they_stand_in_source_files():
+    bsd = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright
+ *    notice, this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright
+ *    notice, this list of conditions and the following disclaimer in the
+ *    documentation and/or other materials provided with the distribution.
+"""
+    third = """ * 3. Neither the name of the University nor the names of its contributors
+ *    may be used to endorse or promote products derived from this software
+ *    without specific prior written permission.
+"""
+    end = " * THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."
+    gpl = """# This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version.
+#
+# You should have received a copy of the GNU General Public License
+# along with this program.  If not, see <https://www.gnu.org/licenses/>."""
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, " \
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    for text, expected in [
+        (bsd + end, ["BSD-2-Clause"]),
+        (bsd + third + end, ["BSD-3-Clause"]),
+        (gpl.format(":", ",", 3), ["GPL-3.0-or-later"]),
+        (gpl.format(";", ";", 2), ["GPL-2.0-or-later"]),
+        (isc, ["ISC"]),
+        ("// Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)", ["BSL-1.0"]),
+        ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x;", ["GPL-2.0-only", "MIT"]),
+        ("SPDX-License-Identifier: EUPL-1.2. And more", ["EUPL-1.2"]),
+    ]:
+        assert [n["license"] for n in licences(text.encode(), 0.8)] == expected, text
+
+
 def test_packing_restores_every_text(docs, no_docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
