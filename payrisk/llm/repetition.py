@@ -105,7 +105,7 @@ def _per_text(marks: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[edges])
 
 
-def measure(texts: list[bytes], least: int) -> dict[str, np.ndarray]:
+def measure(texts: list[bytes], least: int, least_repeat: int) -> dict[str, np.ndarray]:
     """Counts for each text: see repetition_rules."""
     words = split_words(texts)
     size = len(words.start)
@@ -116,7 +116,8 @@ def measure(texts: list[bytes], least: int) -> dict[str, np.ndarray]:
     symbol = np.zeros(256, bool)
     symbol[list(SYMBOLS)] = True
     lines = [[line for line in t.split(b"\n") if line.strip()] for t in texts]
-    repeats = longest_repeats(words, least)
+    found = longest_repeats(words, 1)  # from single words on, so that suffixes stand in the order of their words
+    repeats = np.where(found >= least_repeat, found, 0)
     longest = np.zeros(len(texts), np.int64)
     np.maximum.at(longest, words.owner, repeats)
     return {
@@ -124,7 +125,7 @@ def measure(texts: list[bytes], least: int) -> dict[str, np.ndarray]:
         "word_chars": _per_text(kind[words.buffer], edges),
         "n_symbols": _per_text(symbol[words.buffer], edges),
         "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines], np.int64),
-        "n_repeat_words": _per_text(covered(repeats >= least, least, size), words.bounds),
+        "n_repeat_words": _per_text(covered(found >= least, least, size), words.bounds),
         "n_covered": _per_text(_spans(repeats), words.bounds),
         "longest_repeat": longest,
     }
@@ -138,7 +139,8 @@ def repetition_rules(
     least: int = 5,
     least_words: int = 10,
     most_repeated: float = 0.2,
-    most_covered: float = 0.2,
+    least_repeat: int = 3,
+    most_covered: float = 0.3,
     longest: int = 100,
 ) -> DataFrame:
     """Judge each text of docs (doc_id, text) by how much it repeats itself.
@@ -147,10 +149,12 @@ def repetition_rules(
       n_words, word_chars (characters in words), n_symbols (any of #*$%&|<>),
       n_dup_lines (lines with a word that equal an earlier line),
       n_repeat_words (words in `least`-word windows found more than once),
-      n_covered (words in maximal repeated sequences), longest_repeat (words);
+      n_covered (words in maximal repeated sequences of `least_repeat` words or
+      more), longest_repeat (words of the longest of these, or 0);
     base_failed: fewer than `least_words` words, or a greater share than
     `most_repeated` in repeated windows; kept: base passed, at most the share
-    `most_covered` covered, and no repeat longer than `longest` words.
+    `most_covered` covered, and no repeat longer than `longest` words. Short
+    repeats catch templates with a changing word, which hold no repeated window.
 
     Null and empty texts have no words and fail. Rows are judged on their own,
     so repeated rows get equal results. An empty table gives an empty result.
@@ -160,7 +164,7 @@ def repetition_rules(
         for batch in batches:
             texts = utf8(batch["text"])
             for part in slices(texts):
-                counts = measure(texts[part], least)
+                counts = measure(texts[part], least, least_repeat)
                 rows = part.stop - part.start
                 yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(part.start, rows)} | counts)
 

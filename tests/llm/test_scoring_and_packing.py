@@ -61,6 +61,16 @@ def test_repetition_rules(docs, no_docs):
     assert repetition_rules(no_docs).count() == 0
 
 
+def test_template_with_a_changing_word_is_rejected(spark):
+    # Made-up spam and plain text.
+    spam = " ".join(f"buy cheap pills now item{i}" for i in range(40))
+    plain = " ".join(f"word{i}" for i in range(160)) + " one two three four then one two three four"
+    rows = {r.doc_id: r for r in repetition_rules(spark.createDataFrame([(1, spam), (2, plain)], "doc_id long, text string")).collect()}
+    assert (rows[1].n_repeat_words, rows[1].n_covered, rows[1].longest_repeat) == (0, 160, 4)
+    assert not rows[1].base_failed and not rows[1].kept
+    assert (rows[2].n_repeat_words, rows[2].n_covered) == (0, 8) and rows[2].kept
+
+
 def test_quality_model_tells_held_out_texts_apart(spark, docs, no_docs):
     rows = [(i, f"plain words number {i} in a calm line" if i % 2 else f"buy$$$ now%%% {i} ###win") for i in range(400)]
     made = spark.createDataFrame(rows, "doc_id long, text string")
