@@ -17,10 +17,14 @@ from payrisk.llm.passage_dedup import remove_repeated_passages
 from payrisk.llm.quality import fit_quality, fold, quality_score
 from payrisk.llm.repetition import repetition_rules
 from payrisk.llm.substring_dedup import remove_repeated_strings
+from payrisk.llm.toxicity import fit_toxicity, toxicity_score
 
 #: A document is kept from this probability of the good label on.
 GOOD = 0.3
 
+#: A document counts as toxic from this probability on.
+TOXIC = 0.5
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -94,3 +98,12 @@ def string_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes removed because the same 100-byte string starts earlier in the corpus."""
     kept = remove_repeated_strings(documents(spark, tables_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each text is toxic, learned from the toxic ones in `labels`
+    outside the held-out fold and from unlabelled texts."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    scored = toxicity_score(docs, fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")), "score")
+    held_out = (fold(F.col("doc_id")) == 0).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
