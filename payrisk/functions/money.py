@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from payrisk.params import MONEY_SCALE
 
+#: Type of exact amounts.
+UNITS = f"decimal(38,{MONEY_SCALE})"
+
 #: Amounts beyond this size count as this size: no currency has so many units.
 LARGEST = 1e27
 
@@ -18,7 +21,7 @@ LARGEST = 1e27
 def to_units(amount: Column) -> Column:
     """A finite amount as an exact decimal, as its shortest digits say."""
     held = F.greatest(F.least(amount, F.lit(LARGEST)), F.lit(-LARGEST))
-    return held.cast(f"decimal(38,{MONEY_SCALE})")
+    return held.cast(UNITS)
 
 
 def from_units(units: Column) -> Column:

@@ -15,6 +15,8 @@ plain upper-case identifiers.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,6 +150,20 @@ class JdbcDatabase:
             properties=self.properties(),
         )
 
+    @contextmanager
+    def rows_of(self, keys: DataFrame, table: str, parts: int = 8) -> Iterator[DataFrame]:
+        """The table's rows with the keys in a one-column frame, in `parts` parallel
+        reads. The database joins them with the keys, which are staged there for the
+        time of the context; no other row leaves it."""
+        spark, (key,) = keys.sparkSession, keys.columns
+        stage = self._stage(keys.distinct(), self._string_columns(keys))
+        found = f'(SELECT t.* FROM {table} t JOIN {stage} s ON t."{key}" = s."{key}") held'
+        try:
+            shares = [f'MOD(ABS("{key}"), {parts}) = {i}' for i in range(parts)]
+            yield spark.read.jdbc(self.url, found, predicates=shares, properties=self.properties())
+        finally:
+            self.execute(spark, f"DROP TABLE {stage}")
+
     # ---- writes through a staging table
 
     def _stage(self, df: DataFrame, string_columns: list[str]) -> str:
@@ -231,3 +247,13 @@ def read_profiles(spark: SparkSession, db: JdbcDatabase, partitions: int = 8) ->
         return typed_profiles(db.read_partitioned(spark, PROFILES, "user_id", partitions))
     except MissingTable:
         return spark.createDataFrame([], ddl(PROFILE_FIELDS))
+
+
+@contextmanager
+def profiles_of(rows: DataFrame, db: JdbcDatabase) -> Iterator[DataFrame]:
+    """The profiles stored now for the users in rows; a missing table means none."""
+    if not db.table_exists(rows.sparkSession, PROFILES):
+        yield rows.sparkSession.createDataFrame([], ddl(PROFILE_FIELDS))
+        return
+    with db.rows_of(rows.select(F.col("user_id").cast("bigint")), PROFILES) as found:
+        yield typed_profiles(found)

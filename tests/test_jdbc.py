@@ -58,3 +58,39 @@ def test_failed_replace_keeps_previous_contents(spark, data_dir):
     with pytest.raises(Exception):
         db.replace_contents(spark, broken, "P")
     assert db.read(spark, "P").count() == profiles.count()
+
+
+def test_only_the_rows_of_given_keys_leave_the_database(spark, data_dir):
+    db = embedded_derby()
+    db.create_table(spark, "P", PROFILE_TABLE_DDL)
+    profiles = tables.user_profiles(spark, f"{data_dir}/sf0.01")
+    db.replace_contents(spark, profiles, "P")
+    some = profiles.select("user_id").limit(20).cache()
+    with db.rows_of(some.union(some).union(spark.createDataFrame([(-5,)], "user_id long")), "P") as found:
+        assert sorted(r.user_id for r in found.collect()) == sorted(r.user_id for r in some.collect())
+
+
+def test_migration_loads_one_sound_row_per_key(spark):
+    from payrisk.operators.checks import load_outcomes
+
+    nan, inf = float("nan"), float("inf")
+    rows = [
+        (1, 0.5, 1.0, "LOW", "primary_key"), (1, 0.7, None, "LOW", "primary_key"), (1, 0.7, 2.0, "LOW", "loaded"),
+        (2, 0.1, None, "LOW", "loaded"), (2, 0.1, None, "LOW", "primary_key"), (2, 0.9, 1.0, "é" * 11, "max_length"),
+        (None, nan, 1.0, "LOW", "not_null"), (3, inf, 1.0, "a long level", "not_finite"), (4, 0.1, nan, "é" * 10, "not_finite"),
+        (5, 0.1, 1.0, "é" * 10, "loaded"),
+    ]
+    scores = spark.createDataFrame([r[:4] for r in rows], "user_id long, fraud_probability double, ratio double, level string")
+    found = load_outcomes(scores, ["user_id", "fraud_probability", "level"], {"level": 10}, ["user_id"])
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, rows))
+
+
+def test_migration_job_fills_the_table_once(spark, data_dir, monkeypatch):
+    db = embedded_derby()
+    monkeypatch.setattr(database, "database", lambda spark: db)
+    for _ in range(2):
+        out = database.migrate_scores_to_database(spark, f"{data_dir}/sf0.001")
+        loaded = out.where("outcome = 'loaded'").drop("outcome")
+        held = database._read_scores(spark, db, "bigint")
+        assert out.count() == tables.window_scores(spark, f"{data_dir}/sf0.001").count()
+        assert held.count() == loaded.count() > 0 and held.exceptAll(loaded).count() == 0

@@ -215,23 +215,52 @@ def test_batch_that_fails_before_it_appears_keeps_late_messages(spark, root, mon
         assert [r.offset for r in landing.late_rows(spark).collect()] == [2]
 
 
-def test_profile_changes_write_only_the_users_of_a_batch(spark, root):
-    from payrisk.operators.profiles import profile_parts
-    from payrisk.streaming.sinks import PROFILE_SCHEMA, ProfileChanges
+def test_a_load_touches_only_the_buckets_of_its_users(spark, root):
+    from payrisk.streaming.profile_table import ProfileTable
 
-    def parts(*rows):
-        paid = spark.createDataFrame([(u, a, W("10:00"), "GB") for u, a in rows],
+    def paid(*rows):
+        return spark.createDataFrame([(u, a, W("10:00"), "GB") for u, a in rows],
                                      "user_id int, amount double, event_time timestamp, country string")
-        return profile_parts(paid, countries="set")
-
-    changes = ProfileChanges(f"{root}/profiles", compact_every=2)
-    changes(parts((1, 5.0), (2, 1.0), (3, 1.0)), 0)
-    changes(parts((1, 5.0), (1, 7.0)), 1)
-    changes(parts((2, 1.0), (2, 3.0)), 2)
-    changes(parts((2, 9.0), (2, 9.0)), 2)  # a replayed batch changes nothing
-    written = snapshots.read_all_versions(spark, changes.changes, PROFILE_SCHEMA)
-    assert sorted(r.user_id for r in written.collect()) == [1, 1, 2, 2, 3]
-    assert {r.user_id: r.total_amount for r in changes.newest(spark).collect()} == {1: 12.0, 2: 4.0, 3: 1.0}
+
+    table = ProfileTable(f"{root}/profiles", buckets=32)
+    stored = [(u, 1, 10.0, 10.0, 10.0, 1, W("09:00")) for u in range(1, 200)]
+    table.create(spark.createDataFrame(stored, PROFILE_SCHEMA))
+    table.create(spark.createDataFrame([], PROFILE_SCHEMA))  # a restart keeps the table
+    before = table.table._entry(spark, 0)["places"]
+    table.add(paid((1, 5.0), (1, 7.0), (500, 2.0)), "a")
+    table.add(paid((1, 5.0), (1, 7.0), (500, 2.0)), "a")  # replayed
+    table.add(paid(), "nothing")
+    after = table.table._entry(spark, 1)["places"]
+    assert table.table.latest_version(spark) == 1
+    assert len(before) == 32 and sum(before[b] != after[b] for b in before) <= 2
+    found = {r.user_id: r for r in table.read(spark).collect()}
+    assert len(found) == 200 and found[1].total_amount == 22.0 and found[500].total_amount == 2.0
+    assert ProfileTable(f"{root}/profiles").read(spark, 0).count() == 199
+    some = table.read_for(paid((1, 0.0), (2, 0.0), (999, 0.0)))
+    assert sorted(r.user_id for r in some.collect()) == [1, 2] and len(some.inputFiles()) <= 3
+    history = table.history(spark).orderBy("version").collect()
+    assert [(r.load, r.row_count, r.total_transactions) for r in history] == [(None, 199, 199), ("a", 200, 202)]
+    assert history[0].committed_at < history[1].committed_at
+
+
+def test_a_crash_between_data_and_log_loses_and_repeats_nothing(spark, root, monkeypatch):
+    from payrisk.streaming.profile_table import ProfileTable
+
+    paid = spark.createDataFrame([(1, 5.0, W("10:00"), "GB")], "user_id int, amount double, event_time timestamp, country string")
+    table = ProfileTable(f"{root}/profiles", buckets=4)
+    table.create(spark.createDataFrame([], PROFILE_SCHEMA))
+
+    def lost(*args):
+        raise IOError("lost")
+
+    for step in ("publish_dir", "_mark"):
+        with monkeypatch.context() as patch:
+            patch.setattr(snapshots if step == "publish_dir" else table.table, step, lost)
+            with pytest.raises(IOError):
+                table.add(paid, "a")
+        assert table.read(spark).count() == (0 if step == "publish_dir" else 1)
+    table.add(paid, "a")
+    assert [r.total_transactions for r in table.read(spark).collect()] == [1]
 
 
 def test_live_scores_follow_the_profiles_in_a_database(spark, root):
