@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.tokens import WordIds
+from payrisk.llm.tokens import word_ids
 from payrisk.llm.wordhash import utf8
 
 POOL = 1024
@@ -124,7 +124,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, end_id: int =
         words = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, packer = WordIds(words.value), Packer(limits)
+        lookup, packer = word_ids(words.value), Packer(limits)
         end, sequence = end_id.to_bytes(TOKEN_BYTES, "little"), TaskContext.get().partitionId() << 32
         held: dict[int, tuple[int | None, bytes]] = {}
         count = 0

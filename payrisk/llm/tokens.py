@@ -1,14 +1,16 @@
 """Fast whole-text tokenization with a vocabulary that drops white space.
 
 Such a tokenizer treats each word on its own, so the ids of a text are those of
-its words, and words are looked up in a table that fills as they appear. Only
-ASCII words are taken apart here; the tokenizer reads all others, and whole texts
-that hold one of its added tokens.
+its words, and words are looked up in a table that fills as they appear and lasts
+as long as the Python process. Only ASCII words, and ASCII punctuation after a
+letter, are taken apart here; the tokenizer reads all else, and whole texts that
+hold one of its added tokens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -41,9 +43,15 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MOST_WORDS:
             self.clear()
-        self[word] = ids = self._ascii(word.lower()) if word.isascii() else self._encode(word)
+        self[word] = ids = self._ascii(word.lower()) if word.isascii() else self._other(word)
         return ids
 
+    def _other(self, word: bytes) -> bytes:
+        core = word.rstrip(PUNCTUATION)
+        if len(core) < len(word) and core.decode().lower()[-1:].isalpha():  # as below, but after a letter only
+            return self[core] + self[word[len(core) :]]
+        return self._encode(word)
+
     def _ascii(self, word: bytes) -> bytes:
         core = word.rstrip(PUNCTUATION)
         if len(core) < len(word) and core[-1:].isalnum():  # the punctuation is a run of its own
@@ -61,3 +69,9 @@ class WordIds(dict):
         if any(token in lower for token in self.added):  # these are matched before words are
             return self._encode(text)
         return b"".join(map(self.__getitem__, text.split()))
+
+
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """The table of this vocabulary that all tasks of the process share."""
+    return WordIds(vocabulary)
