@@ -118,8 +118,10 @@ def _edges(trie: DataFrame) -> DataFrame:
     leaf = F.when(F.col("there").isNull(), F.struct(F.col("word").alias("near"), F.col("n").alias("near_n")))
     steps = steps.select(F.col("here.node").alias("node"), label.alias("label"), F.col("there.node").alias("child"), leaf.alias("leaf"))
     edges = steps.groupBy("node", F.left("label", F.lit(1)).alias("first")).agg(F.min(F.struct("label", "child", "leaf")).alias("edge"))
-    follow = edges.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set("first"), "").alias("follow"))
-    return edges.select("node", "first", "edge.label", "edge.child", "edge.leaf.*").join(follow, "child", "left")
+    follow = edges.groupBy(F.col("node").alias("next")).agg(F.array_join(F.collect_set("first"), "").alias("follow"))
+    edges = edges.select("node", "first", "edge.label", "edge.child", "edge.leaf.*")
+    # Edges that end a word lead nowhere; their own node spreads them over the tasks.
+    return edges.withColumn("next", F.coalesce("child", "node")).join(follow, "next", "left").drop("next")
 
 
 def _moved(states: DataFrame, at: Column) -> DataFrame:
