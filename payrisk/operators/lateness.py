@@ -79,3 +79,44 @@ def lateness_summary(per_message: DataFrame) -> DataFrame:
         F.percentile_approx("delay_seconds", 0.99, 10000).alias("delay_p99_seconds"),
         F.max("delay_seconds").alias("delay_max_seconds"),
     )
+
+
+#: Size of the delay sketches: ranks are right within about 0.05 points of a percentage.
+SKETCH_SIZE = 12_000
+
+
+def needed_delay(window_seconds: int = 60) -> F.Column:
+    """Seconds the watermark must wait for a message of message_lateness to be in
+    time for its window: the newest earlier event less the window's end, 0 at least."""
+    span = window_seconds * MICROS
+    into_window = F.pmod(F.unix_micros("event_time"), F.lit(span)).cast("double") / MICROS
+    return F.coalesce(F.greatest(F.col("lag_seconds") + into_window - window_seconds, F.lit(0.0)), F.lit(0.0))
+
+
+def daily_delays(per_message: DataFrame) -> DataFrame:
+    """One summary per UTC date of broker time: messages, and a quantile sketch of
+    the delays they need. Sketches merge, so that the messages are not needed again."""
+    broker = F.unix_micros("event_time") + F.round(F.col("delay_seconds") * MICROS).cast("bigint")
+    day = F.date_from_unix_date(F.floor(broker / (86400 * MICROS)).cast("int"))
+    delays = per_message.select(day.alias("day"), needed_delay().alias("delay"))
+    return delays.groupBy("day").agg(
+        F.count("*").alias("messages"), F.kll_sketch_agg_double("delay", F.lit(SKETCH_SIZE)).alias("delays")
+    )
+
+
+def delays_over_periods(daily: DataFrame) -> DataFrame:
+    """For every period from one summarised date to another, the messages in it and
+    the delays that 99 % and 99.5 % of them need at most. Periods with the same
+    first date grow by one summary at a time."""
+    dates = F.array(*[F.lit(r.day) for r in daily.select("day").collect()])  # one small value per summary
+    firsts = F.filter(dates, lambda d: d <= F.col("day"))
+    grown = daily.select(F.explode(firsts).alias("first_date"), F.col("day").alias("last_date"), "messages", "delays")
+    period = Window.partitionBy("first_date").orderBy("last_date").rowsBetween(Window.unboundedPreceding, 0)
+    merged = grown.select(
+        "first_date",
+        "last_date",
+        F.sum("messages").over(period).alias("messages"),
+        F.kll_merge_agg_double("delays", F.lit(SKETCH_SIZE)).over(period).alias("delays"),
+    )
+    at = [F.kll_sketch_get_quantile_double("delays", F.lit(share)).alias(name) for name, share in (("delay_99", 0.99), ("delay_995", 0.995))]
+    return merged.select("first_date", "last_date", "messages", *at)

@@ -30,3 +30,14 @@ def estimate_locations(sketches: DataFrame) -> DataFrame:
 def distinct_locations_approx(tx: DataFrame, lg_k: int = 12) -> DataFrame:
     """Approximate distinct countries per user from an HLL sketch."""
     return estimate_locations(location_sketches(tx, lg_k))
+
+
+def locations_over_loads(sketches: DataFrame, loads: list[str]) -> DataFrame:
+    """Per user the distinct countries of each load (<load>_locations, 0 where it
+    has none) and of all together, from their sketches (user_id, load, country_sketch)."""
+
+    def distinct(sketch) -> F.Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(sketch)), F.lit(0)).cast("bigint")
+
+    each = [distinct(F.when(F.col("load") == n, F.col("country_sketch"))).alias(f"{n}_locations") for n in loads]
+    return sketches.groupBy("user_id").agg(*each, distinct("country_sketch").alias("distinct_locations"))

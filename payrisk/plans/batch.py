@@ -393,3 +393,25 @@ def message_lateness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     watermark delay: message counts, late share and delay percentiles."""
     valid = ingest.valid_messages(tables.payment_messages(spark, tables_dir))
     return lateness.lateness_summary(lateness.message_lateness(valid))
+
+
+def watermark_delay_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The watermark delay that nearly all messages need, for any period of days,
+    from one stored summary per day."""
+    valid = ingest.valid_messages(tables.payment_messages(spark, tables_dir))
+    daily = publish(spark, lateness.daily_delays(lateness.message_lateness(valid)), "message_delays_daily")
+    return lateness.delays_over_periods(daily)
+
+
+def profile_location_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct countries per user in the export, in the topic and in both together.
+    Each load stores a sketch per user; the union needs no payment again."""
+    sources = {
+        "export": _valid_payments(spark, tables_dir),
+        "topic": ingest.valid_messages(tables.payment_messages(spark, tables_dir)),
+    }
+    loads = []
+    for name, paid in sources.items():
+        sketches = locations.location_sketches(paid.select(F.col("user_id").cast("bigint"), "country"))
+        loads.append(publish(spark, sketches.withColumn("load", F.lit(name)), f"location_sketches_{name}"))
+    return locations.locations_over_loads(loads[0].unionByName(loads[1]), list(sources))

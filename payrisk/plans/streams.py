@@ -13,7 +13,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.operators.ingest import parse_payments
+from payrisk.functions.parsing import interval_seconds
+from payrisk.operators.ingest import parse_payments, valid_messages
+from payrisk.operators.lateness import message_lateness, needed_delay
 from payrisk.operators.windows import WINDOW_COLUMNS
 from payrisk.params import STREAM
 from payrisk.sources import snapshots, tables
@@ -80,6 +82,18 @@ def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_topic(spark, tables_dir, "stream_late_rows", ("windows",)).late_rows()
 
 
+def stream_late_rows_ideal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that are late by the topic's delivery order, by how much, and whether
+    the stream left them out of their window."""
+    valid = valid_messages(tables.payment_messages(spark, tables_dir))
+    late = message_lateness(valid).where("late")
+    overdue = (needed_delay() - interval_seconds(STREAM.watermark_delay)).alias("overdue_seconds")
+    start = F.window("event_time", STREAM.window).start.alias("window_start")
+    left_out = stream_late_rows(spark, tables_dir).select("partition", "offset", F.lit(True).alias("dropped"))
+    rows = late.select("partition", "offset", "user_id", "event_time", start, overdue)
+    return rows.join(left_out, ["partition", "offset"], "left").withColumn("dropped", F.coalesce("dropped", F.lit(False)))
+
+
 def stream_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of closed windows of the topic, quarantining invalid messages."""
     return replay_topic(spark, tables_dir, "stream_risk_scoring", ("scoring",)).scores()
