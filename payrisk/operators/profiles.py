@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.money import UNITS, exact_sum, from_units
+from payrisk.functions.money import UNITS, exact_sum, from_units, sum_units
 
 PROFILE_COLUMNS = [
     "user_id",
@@ -136,7 +136,7 @@ def add_load(held: DataFrame, parts: DataFrame) -> DataFrame:
     parts = parts.select(F.col("user_id").cast("bigint"), *_PARTS)
     new = earlier.unionByName(parts).groupBy("user_id").agg(
         F.sum("total_transactions").alias("total_transactions"),
-        F.sum("total_units").alias("total_units"),
+        sum_units(F.col("total_units")).alias("total_units"),
         F.max("max_transaction_amount").alias("max_transaction_amount"),
         F.max("last_updated").alias("last_updated"),
         F.array_distinct(F.flatten(F.collect_list("country_set"))).alias("country_set"),

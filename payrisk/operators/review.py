@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions import signals as S
-from payrisk.functions.money import from_units, to_units
+from payrisk.functions.money import exact_sum, from_units, sum_units
 from payrisk.operators.scoring import SCORE_COLUMNS, score_with_mu
 from payrisk.operators.windows import finish_windows, window_units
 from payrisk.params import ScoringParams
@@ -30,7 +30,7 @@ def point_in_time_scores(units: DataFrame, profiles: DataFrame, p: ScoringParams
     window is a cold start. A user has one row per window here, so the time span
     bounds the rows that share a task."""
     before = Window.partitionBy("user_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = units.withColumns({"_units": F.sum("sum_units").over(before), "_count": F.sum("tx_count").over(before)})
+    earlier = units.withColumns({"_units": sum_units(F.col("sum_units"), before), "_count": F.sum("tx_count").over(before)})
     stored = profiles.select("user_id", "total_amount", "total_transactions")
     total = F.coalesce("total_amount", F.lit(0.0)) + F.coalesce(from_units(F.col("_units")), F.lit(0.0))
     count = F.coalesce("total_transactions", F.lit(0)) + F.coalesce("_count", F.lit(0))
@@ -48,7 +48,7 @@ def late_corrections(messages: DataFrame, baseline: DataFrame, p: ScoringParams)
     """
     extra = [
         F.count_if("late").alias("late_messages"),
-        F.sum(F.when(~F.col("late"), to_units(F.col("amount")))).alias("live_units"),
+        exact_sum(F.when(~F.col("late"), F.col("amount"))).alias("live_units"),
     ]
     windows = window_units(messages, "1 minute", extra_aggs=extra).where("late_messages > 0")
     known = finish_windows(windows).join(baseline, "user_id", "left")

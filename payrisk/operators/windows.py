@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.money import exact_sum, from_units, to_units
+from payrisk.functions.money import exact_sum, from_units, sum_units, to_units
 from payrisk.functions.parsing import interval_seconds, tumbling_start
 
 WINDOW_COLUMNS = ["user_id", "window_start", "window_end", "tx_count", "sum_amount", "avg_amount"]
@@ -23,7 +23,7 @@ def window_units(
     time_col: str = "event_time",
     extra_aggs: list | None = None,
 ) -> DataFrame:
-    """Per (user_id, window): tx_count and the exact sum in integer units
+    """Per (user_id, window): tx_count and the exact sum
     (sum_units). Windows are epoch-aligned, so minute and day windows start on
     UTC minutes and midnights. Input rows must have finite amounts."""
     aggs = [F.count(F.lit(1)).alias("tx_count"), exact_sum(F.col("amount")).alias("sum_units")]
@@ -37,7 +37,7 @@ def window_units(
 
 
 def finish_windows(units: DataFrame) -> DataFrame:
-    """Adds sum_amount and avg_amount from the exact unit sum."""
+    """Adds sum_amount and avg_amount from the exact sum."""
     total = from_units(F.col("sum_units"))
     return units.withColumn("sum_amount", total).withColumn(
         "avg_amount", F.col("sum_amount") / F.col("tx_count")
@@ -66,7 +66,7 @@ def windows_with_baseline(
     one-minute windows a month), whatever the user's share of the rows.
 
     Rows without an event time fall in no window but count in mu.
-    amount_units is the integer-unit amount (default: every row's amount);
+    amount_units is the exact amount (default: every row's amount);
     rows with a NULL unit are left out of sums and of n_units.
     """
     units = amount_units if amount_units is not None else to_units(F.col("amount"))
@@ -81,13 +81,13 @@ def windows_with_baseline(
         .groupBy("user_id", "window_start")
         .agg(
             F.count(F.lit(1)).alias("tx_count"),
-            F.sum("_u").alias("sum_units"),
+            sum_units(F.col("_u")).alias("sum_units"),
             F.count("_u").alias("n_units"),
             *(extra_aggs or []),
         )
     )
     per_user = Window.partitionBy("user_id")
-    mu = from_units(F.sum("sum_units").over(per_user)) / F.sum("n_units").over(per_user)
+    mu = from_units(sum_units(F.col("sum_units"), per_user)) / F.sum("n_units").over(per_user)
     return (
         grouped.withColumn("mu", mu)
         .where(F.col("window_start").isNotNull())

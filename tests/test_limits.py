@@ -47,7 +47,7 @@ def test_sums_are_exact_for_small_fractions_and_large_amounts(spark):
     amounts = [(1, 0.125), (1, 0.125), (1, 0.004), (2, 1e17), (2, 1.0), (3, 1e300)]
     tx = spark.createDataFrame(amounts, "user_id long, amount double").withColumn("event_time", F.lit("2025-03-01").cast("timestamp"))
     sums = {r.user_id: r.sum_amount for r in velocity_windows(tx).collect()}
-    assert sums == {1: 0.254, 2: 1e17 + 1, 3: 1e27}
+    assert sums == {1: 0.254, 2: 1e17 + 1, 3: 1e300}
 
 
 def test_topic_in_a_folder_is_ingested_whole(spark, data_dir, tmp_path):
@@ -78,3 +78,16 @@ def test_empty_export_gives_no_scores(spark, data_dir, tmp_path):
         table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
         table.limit(0 if name == "payments" else 10).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert batch.backfill_risk_scores(spark, str(tmp_path)).count() == 0
+
+
+def test_sums_are_exact_whatever_the_size_of_the_amounts(spark):
+    from fractions import Fraction
+
+    from pyspark.sql import functions as F
+
+    from payrisk.functions.money import exact_sum, from_units
+
+    groups = [[1e-9] * 1000, [1e28], [5e26] * 3000, [1e28, 1.0, -1e28], [12.345678901234] * 777, [1e308, -1e308, 5.0]]
+    paid = spark.createDataFrame([(g, a) for g, some in enumerate(groups) for a in some], "g int, amount double")
+    found = dict(paid.groupBy("g").agg(from_units(exact_sum(F.col("amount")))).collect())
+    assert found == {g: float(sum(Fraction(repr(a)) for a in some)) for g, some in enumerate(groups)}
