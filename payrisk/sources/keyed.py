@@ -103,13 +103,20 @@ class KeyedTable:
         entry = self._newest(spark) if version is None else self._entry(spark, version)
         return spark.createDataFrame([], self.schema) if entry is None else self._read(spark, entry)
 
-    def read_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of the keys in a frame, from the buckets these fall in alone."""
+    def buckets_of(self, keys: DataFrame) -> set[int]:
+        """The buckets that the keys in a frame fall in."""
+        newest = self._newest(keys.sparkSession)
+        count = newest["buckets"] if newest else self.buckets
+        return {r[0] for r in keys.select(self._bucket(count)).distinct().collect()}
+
+    def read_for(self, keys: DataFrame, version: int | None = None, some: set[int] | None = None) -> DataFrame:
+        """The rows of the keys in a frame, from the buckets these fall in alone.
+        some: these buckets, where the caller knows them."""
         spark = keys.sparkSession
         entry = self._newest(spark) if version is None else self._entry(spark, version)
         if entry is None:
             return spark.createDataFrame([], self.schema)
-        some = {r[0] for r in keys.select(self._bucket(entry["buckets"])).distinct().collect()}
+        some = self.buckets_of(keys) if some is None else some
         return self._read(spark, entry, some).join(keys.select(self.key), self.key, "left_semi")
 
     # ---- writes
@@ -119,23 +126,15 @@ class KeyedTable:
         if self.latest_version(rows.sparkSession) is None:
             self._commit(rows, None, None)
 
-    def upsert(self, rows: DataFrame, load: str) -> None:
-        """A new version in which rows replace those of their keys. Without rows, or
-        with a load written before, nothing is written."""
-        rows = rows.persist()
-        try:
-            self.replace(rows.select(self.key), rows, load)
-        finally:
-            rows.unpersist()
-
-    def replace(self, keys: DataFrame, rows: DataFrame, load: str) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, load: str, some: set[int] | None = None) -> None:
         """A new version with rows in place of all that had one of the keys; a key
-        without a row is gone. rows must have no other keys."""
+        without a row is gone. rows must have no other keys. Without keys, or with a
+        load written before, nothing is written. some: as in read_for."""
         spark = keys.sparkSession
         if self.has_load(spark, load):
             return
         before = self._newest(spark)
-        some = {r[0] for r in keys.select(self._bucket(before["buckets"] if before else self.buckets)).distinct().collect()}
+        some = self.buckets_of(keys) if some is None else some
         if some:
             others = self._read(spark, before, some).join(keys, self.key, "left_anti") if before else None
             self._commit(rows if others is None else others.unionByName(rows), load, before, some)

@@ -46,7 +46,9 @@ class ProfileTable:
         try:
             if self.keep_loads:
                 snapshots.write_version(spark, parts, self._parts(load), version=0)
-            self.table.upsert(add_load(self.table.read_for(_users(parts)), parts), load)
+            users = _users(parts)
+            some = self.table.buckets_of(users)
+            self.table.replace(users, add_load(self.table.read_for(users, some=some), parts), load, some)
         finally:
             parts.unpersist()
 
@@ -91,4 +93,4 @@ class ProfileTable:
 
 
 def _users(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("user_id").cast("bigint")).distinct()
+    return rows.select(F.col("user_id").cast("bigint"))
