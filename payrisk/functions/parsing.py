@@ -73,10 +73,12 @@ def is_json_object(strict: Column) -> Column:
 def json_string_field(strict: Column, variant: Column, name: str) -> Column:
     """True when the object's own field `name`, not a nested one, is a JSON
     string. variant is the strict text parsed, NULL for objects that repeat a
-    key; these are judged by their text."""
+    key. These are read as the first of two array members: the reader then lists
+    the field of both, and keeps the quotes of strings."""
+    pair = F.concat(F.lit("["), strict, F.lit(f',{{"{name}":0}}]'))
     kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{name}", "variant"))
     return F.when(variant.isNotNull(), F.coalesce(kind == "STRING", F.lit(False))).otherwise(
-        strict.rlike('"' + name + r'"\s*:\s*"')
+        F.coalesce(F.get_json_object(pair, f"$[*].{name}").startswith('["'), F.lit(False))
     )
 
 

@@ -44,6 +44,8 @@ CASES = [
     ("bare NaN", json.dumps(SAMPLE).replace("42.5", "NaN"), dict(user_id=7), "amount"),
     ("label as text", changed(is_fraud_simulated="false"), dict(is_fraud_simulated=None), None),
     ("number as merchant", changed(merchant=5), dict(merchant=None), None),
+    ("repeated key", changed(more={"amount": "2.5", "country": 5})[:-1] + ', "currency": "GBP"}', dict(amount=42.5, country="GB", currency="GBP"), None),
+    ("repeated key, number as merchant", changed(merchant=5, more={"merchant": "x"})[:-1] + ', "user_id": 7}', dict(user_id=7, merchant=None), None),
     ("broken", "{bad", dict(user_id=None, transaction_id=None), "payload"),
     ("empty", "", dict(user_id=None), "payload"),
     ("array", "[" + json.dumps(SAMPLE) + "]", dict(user_id=None), "payload"),
