@@ -1,10 +1,10 @@
 """Licence notices in documents, found by conditional compression.
 
 A passage that may be a notice is compressed twice: alone, and with a licence's
-wording as a raw zstandard dictionary. The licence that shrinks it most knows
-its wording best. From there on, all that can still be closer are compared word by
-word, and the closest is reported with the words that differ. Lines with SPDX
-identifiers are read as they stand.
+wording as a raw zstandard dictionary. Wordings are tried in the order of the share
+of bytes they save, until one agrees with the passage word by word. Only those that save nearly
+as much are then compared with it, and the closest is reported with the words that
+differ. Lines with SPDX identifiers are read as they stand.
 """
 
 from __future__ import annotations
@@ -106,10 +106,15 @@ NOTICES = [
 
 #: Every notice holds one of these, so a text without them holds none.
 CUE = re.compile(
-    rb"licen[cs]e|permission (?:is hereby|is granted|to use)|redistribution and use|public domain|waived all copyright",
+    rb"licen[cs]e|permission\s+(?:is\s+hereby|is\s+granted|to\s+use)|redistribution\s+and\s+use"
+    rb"|public\s+domain|waived\s+all\s+copyright",
     re.IGNORECASE,
 )
 WORD = re.compile(r"[\w.]*\w")
+#: Bytes that words are made of. A run ends after 256 of them, more than any word of a notice has.
+RUN = re.compile(rb"[\w.\x80-\xff]{1,256}")
+#: Share of the best wording's saving from which others are compared with it.
+NEARLY = 0.75
 
 _ID = rb"[A-Za-z0-9](?:[\w.+:-]*[\w+])?"
 #: A line that names licences by identifier: one, or several with operators between.
@@ -139,21 +144,23 @@ def judge(before: list[str], after: list[str], least: float) -> tuple[str, float
     those from it on. Returns licence, share of agreeing words (at least `least`),
     differences, and how many of the words from the cue on the notice takes up.
 
-    The wording with the most agreeing words less differing ones wins, so that a
-    whole notice goes before a shorter one that it begins with."""
+    Of the wordings that save nearly as much as the first that agrees, the one with
+    the most agreeing words less differing ones wins. So a whole notice goes before
+    a shorter one that it begins with."""
     alone, ranked = zstandard.ZstdCompressor(write_content_size=False), []
     for name, words, counts, knowing, cues in _templates():
         for cue in cues:
             block = before[len(before) - min(cue, len(before)) :] + after[: len(words) - cue]
-            most = (counts & Counter(block)).total()  # no order of the words agrees in more
-            if 2 * most >= least * (len(words) + len(block)):
-                text = " ".join(block).encode()
-                saved = len(alone.compress(text)) - len(knowing.compress(text))
-                ranked.append((saved, 3 * most - len(words) - len(block), name, words, block, cue))
-    best, top = None, 0
-    for _, bound, name, words, block, cue in sorted(ranked, key=lambda r: -r[0]):
-        if best and bound <= top:
-            continue
+            text = " ".join(block).encode()
+            saved = 1 - len(knowing.compress(text)) / len(alone.compress(text))
+            if saved > 0:
+                ranked.append((saved, name, words, counts, block, cue))
+    best, top, enough = None, 0, 0.0
+    for saved, name, words, counts, block, cue in sorted(ranked, key=lambda r: -r[0]):
+        if saved < enough:
+            break
+        if 2 * (counts & Counter(block)).total() < least * (len(words) + len(block)):
+            continue  # no order of the words agrees in enough of them
         same = SequenceMatcher(None, words, block, autojunk=False)
         runs = [m for m in same.get_matching_blocks() if m.size]
         agree = sum(m.size for m in runs)
@@ -163,9 +170,30 @@ def judge(before: list[str], after: list[str], least: float) -> tuple[str, float
                 f"{' '.join(words[a:b])} > {' '.join(block[c:d])}" for kind, a, b, c, d in same.get_opcodes() if kind != "equal"
             ]
             best, top = (name, share, changed, runs[-1].b + runs[-1].size - min(cue, len(before))), gain
+            enough = enough or NEARLY * saved
     return best
 
 
+def words_from(text: bytes, start: int, end: int) -> Iterator[tuple[str, int]]:
+    """Words of text[start:end], each with the place where it ends. They are read as
+    asked for, so white space between them may be of any length."""
+    for run in RUN.finditer(text, start, end):
+        part = run[0].decode(errors="surrogateescape")
+        for word in WORD.finditer(part):
+            yield word[0].lower(), run.start() + len(part[: word.end()].encode(errors="surrogateescape"))
+
+
+def words_before(text: bytes, start: int, end: int, most: int) -> list[str]:
+    """The last words of text[start:end], `most` of them or all."""
+    reach = 16 * most
+    while True:
+        low = max(start, end - reach)
+        words = [word for word, _ in words_from(text, low, end)]
+        if low == start or len(words) > most:  # the first may be the rest of a word
+            return words[-most:]
+        reach *= 4
+
+
 def licences(text: bytes, least: float) -> list[dict]:
     """The notices of one text, in order. Each word belongs to one notice at most,
     and the search goes on right after the last word of a notice."""
@@ -181,15 +209,12 @@ def licences(text: bytes, least: float) -> list[dict]:
                     found.append({"license": m[2].decode(), "agreement": 1.0, "differences": [], "at": m.start(2)})
             upto = tag.end()
             continue
-        reach = 40 * most  # bytes on either side that surely hold enough words
-        before = words_in(text[max(upto, cue.start() - reach) : cue.start()].decode(errors="ignore"))[-most:]
-        ahead = text[cue.start() : cue.end() + reach].decode(errors="surrogateescape")
-        places = list(islice(WORD.finditer(ahead), most))
-        best = judge(before, [m[0].lower() for m in places], least)
+        before = words_before(text, upto, cue.start(), most)
+        after = list(islice(words_from(text, cue.start(), len(text)), most))
+        best = judge(before, [word for word, _ in after], least)
         if best:
             found.append({"license": best[0], "agreement": best[1], "differences": best[2], "at": cue.start()})
-            end = places[best[3] - 1].end() if best[3] > 0 else 0
-            upto = max(cue.end(), cue.start() + len(ahead[:end].encode(errors="surrogateescape")))
+            upto = max(cue.end(), after[best[3] - 1][1] if best[3] > 0 else 0)
     return found
 
 
@@ -199,8 +224,9 @@ def find_licences(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Returns a row per row: doc_id and notices, an array of license (SPDX
     identifier), agreement (share of words in common with the usual wording, at
     least `least`), differences ("usual > found") and at (byte offset of the
-    word that gave it away). Other licences are found by SPDX identifier only. Null and empty texts have none. Rows are scanned on
-    their own, so repeated rows get equal results.
+    word that gave it away). Other licences are found by SPDX identifier only. Null
+    and empty texts have none, and an empty table gives an empty result. Rows are
+    scanned on their own, so repeated rows get equal results.
     """
     notice = pa.struct(
         [("license", pa.string()), ("agreement", pa.float64()), ("differences", pa.list_(pa.string())), ("at", pa.int64())]

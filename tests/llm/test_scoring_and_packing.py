@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from payrisk.llm import license_scan
 from payrisk.llm.decontamination import contamination
 from payrisk.llm.language_model import score_texts
-from payrisk.llm.license_scan import CUE, NOTICES, licences
+from payrisk.llm.license_scan import CUE, NOTICES, find_licences, licences
 from payrisk.llm.markov import HiddenMarkov
 from payrisk.llm.packing import Limits, Packer, pack_documents
 from payrisk.llm.quality import fit_quality, quality_score
@@ -124,6 +125,30 @@ def test_licences():
     assert licences(b"I lost my driving licence on the way home.", 0.8) == []
 
 
+def test_licence_notices_hold_any_white_space_and_are_chosen_by_compression(monkeypatch):
+    gap = " " * 6000
+    for name, notice in NOTICES:
+        spaced = notice.replace(" ", "\n" + gap)
+        assert [n["license"] for n in licences(f"Some text.{gap}{spaced}{gap}More text.".encode(), 0.8)] == [name]
+
+    class Idle:  # saves nothing, whatever it knows
+        def compress(self, text):
+            return text
+
+    known = [(*entry[:3], Idle(), entry[4]) for entry in license_scan._templates()]
+    monkeypatch.setattr(license_scan, "_templates", lambda: known)
+    monkeypatch.setattr(license_scan.zstandard, "ZstdCompressor", lambda **_: Idle())
+    assert licences(NOTICES[0][1].encode(), 0.8) == []
+
+
+def test_licence_table(spark):
+    rows = [(1, "Released under the MIT License."), (2, None), (3, ""), (None, "SPDX-License-Identifier: ISC"), (1, "Released under the MIT License.")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, notices string")
+    found = [(r.doc_id, [n.license for n in r.notices]) for r in find_licences(docs).collect()]
+    assert sorted(found, key=repr) == sorted([(1, ["MIT"]), (2, []), (3, []), (None, ["ISC"]), (1, ["MIT"])], key=repr)
+    assert find_licences(docs.limit(0)).count() == 0
+
+
 def test_licences_that_share_a_line():
     text = "Caf\u00e9. Released under the MIT License. Licensed under the Apache License, Version 2.0. \u00c9t\u00e9. Licensed under CC BY 4.0."
     found = licences(text.encode(), 0.8)
