@@ -2,9 +2,8 @@
 
 Word counts are gathered over all training texts and sent back to the documents
 that use the words. The model's symbols are the frequent words, whose number the
-frequency bound limits, and classes of rare words by their last letters. It
-starts from a few texts; Baum-Welch counts of all training texts, summed across
-partitions, then train it.
+frequency bound limits, and classes of rare words by their last letters.
+Baum-Welch counts of all training texts, summed across partitions, train it.
 """
 
 from __future__ import annotations
@@ -146,17 +145,11 @@ def _vocabulary(counted: DataFrame) -> Vocabulary:
     return Vocabulary(tokens, types, words[order], seen[order], *per_kind)
 
 
-def _first_model(vocabulary: Vocabulary, texts: list[bytes], rounds: int) -> HiddenMarkov:
-    """A model trained on a few texts, from random emissions and lasting states."""
+def _first_model(vocabulary: Vocabulary) -> HiddenMarkov:
+    """Lasting states that say each word about as often as the corpus does."""
     rng = np.random.default_rng(11)
-    prior, size = vocabulary.prior, len(vocabulary.prior)
-    emit = prior[:, None] * rng.gamma(2.0, 0.5, (size, STATES))
-    model = HiddenMarkov(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES), emit / emit.sum(0))
-    hashes, kinds, bounds = read_words(texts)
-    symbols = vocabulary.symbols(hashes, kinds)
-    for _ in range(rounds if texts else 0):
-        model = maximise(*model.expected_counts(symbols, bounds), prior, vocabulary.single)
-    return model
+    emit = vocabulary.prior[:, None] * rng.gamma(2.0, 0.5, (len(vocabulary.prior), STATES))
+    return HiddenMarkov(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES), emit / emit.sum(0))
 
 
 def _learned(df: DataFrame, task, size: int) -> np.ndarray:
@@ -176,25 +169,19 @@ def _as_rows(counts: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, first_texts: int = 1000, first_rounds: int = 30, rounds: int = 2) -> HiddenMarkov:
-    """Train on all texts of docs. One task makes the first model from at most
-    `first_texts` of them; each further round reads them all."""
+def train(docs: DataFrame, vocabulary: Vocabulary, parts: int = 16, rounds: int = 2) -> HiddenMarkov:
+    """Train on all texts of docs by Baum-Welch counts summed across partitions.
+
+    The states take shape while the texts are read once, in `parts` parts: after each
+    the model is made anew from its counts and those before, which fade. Each of
+    the further rounds reads all texts with one model."""
     context, prior = docs.sparkSession.sparkContext, vocabulary.prior
     held, size = context.broadcast(vocabulary), len(prior)
 
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [t for batch in batches for t in utf8(batch["text"])]
-        model = _first_model(held.value, texts, first_rounds)
-        yield _as_rows(np.concatenate([model.start[None], model.move, model.emit]))
-
-    few = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(first_texts)
-    chosen = docs.join(F.broadcast(few.distinct()), "doc_id").repartition(1).sortWithinPartitions("doc_id", "text")
-    first = _learned(chosen, begin, 1 + STATES + size)
-    model = HiddenMarkov(first[0], first[1 : 1 + STATES], first[1 + STATES :]) if first.any() else _first_model(vocabulary, [], 0)
-    for _ in range(rounds):
+    def counts(texts: DataFrame, model: HiddenMarkov) -> np.ndarray:
         now = context.broadcast(model)
 
-        def count(batches: Iterator[pa.RecordBatch], now=now) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((1 + STATES + size, STATES))
             for batch in batches:
                 texts = utf8(batch["text"])
@@ -204,8 +191,19 @@ def train(docs: DataFrame, vocabulary: Vocabulary, first_texts: int = 1000, firs
                     total += np.concatenate([starts[None], moves, emits])
             yield _as_rows(total)
 
-        counts = _learned(docs, count, 1 + STATES + size)
-        model = maximise(counts[0], counts[1 : 1 + STATES], counts[1 + STATES :], prior, vocabulary.single)
+        return _learned(texts, count, 1 + STATES + size)
+
+    def model_of(total: np.ndarray) -> HiddenMarkov:
+        return maximise(total[0], total[1 : 1 + STATES], total[1 + STATES :], prior, vocabulary.single)
+
+    model, total = _first_model(vocabulary), np.zeros((1 + STATES + size, STATES))
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
+    for i in range(parts):
+        weight = (i + 1) ** -0.7
+        total = (1 - weight) * total + weight * parts * counts(docs.where(part == i), model)
+        model = model_of(total)
+    for _ in range(rounds):
+        model = model_of(counts(docs, model))
     return model
 
 
