@@ -1,8 +1,10 @@
-"""Distinct countries per user, exact or as a mergeable sketch."""
+"""Distinct countries per user, exact or as a mergeable sketch, and moves between them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,3 +43,33 @@ def locations_over_loads(sketches: DataFrame, loads: list[str]) -> DataFrame:
 
     each = [distinct(F.when(F.col("load") == n, F.col("country_sketch"))).alias(f"{n}_locations") for n in loads]
     return sketches.groupBy("user_id").agg(*each, distinct("country_sketch").alias("distinct_locations"))
+
+
+def country_changes(payments: DataFrame) -> DataFrame:
+    """Moves of accounts between countries, from payment to payment.
+
+    payments: user_id, event_time and country of valid payments. Countries are
+    compared in capitals and without outer spaces; payments without one are left
+    out, and equal rows count once. Payments of one moment are in order of country.
+
+    Each day of a user is traced by itself, so no task holds a busy user's whole
+    history. The first payment of a day is compared with the last one of the
+    user's previous day with payments.
+    """
+    country = F.translate(F.trim("country"), ascii_lowercase, ascii_uppercase).alias("country")
+    named = payments.select(F.col("user_id").cast("bigint"), "event_time", country).where("country <> ''")
+    day = F.floor(F.unix_micros("event_time") / 86_400_000_000)
+    dated = named.withColumn("day", day).repartition("user_id", "day").distinct()
+    stay = F.struct("event_time", "country")
+    within = Window.partitionBy("user_id", "day").orderBy("event_time", "country")
+    same_day = dated.select("user_id", stay.alias("now"), F.lag(stay).over(within).alias("before"))
+    days = dated.groupBy("user_id", "day").agg(F.min(stay).alias("now"), F.max(stay).alias("last"))
+    next_day = days.select("user_id", "now", F.lag("last").over(Window.partitionBy("user_id").orderBy("day")).alias("before"))
+    return same_day.unionByName(next_day).where("now.country <> before.country").select(
+        "user_id",
+        "now.event_time",
+        "now.country",
+        F.col("before.event_time").alias("previous_time"),
+        F.col("before.country").alias("previous_country"),
+        ((F.unix_micros("now.event_time") - F.unix_micros("before.event_time")) / 1_000_000).alias("gap_seconds"),
+    )

@@ -415,3 +415,11 @@ def profile_location_union(spark: SparkSession, tables_dir: str) -> DataFrame:
         sketches = locations.location_sketches(paid.select(F.col("user_id").cast("bigint"), "country"))
         loads.append(publish(spark, sketches.withColumn("load", F.lit(name)), f"location_sketches_{name}"))
     return locations.locations_over_loads(loads[0].unionByName(loads[1]), list(sources))
+
+
+def country_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of accounts between countries over the export and the topic together."""
+    columns = ["user_id", "event_time", "country"]
+    payments = ingest.valid_payments(tables.payments(spark, tables_dir)).select(*columns)
+    messages = ingest.valid_messages(tables.payment_messages(spark, tables_dir)).select(*columns)
+    return locations.country_changes(payments.unionByName(messages))

@@ -1,6 +1,6 @@
 """JDBC tables for scores and profiles.
 
-Reads are split into parallel user_id ranges. Writes never touch the target
+Reads are split into parallel ranges of about as many rows each. Writes never touch the target
 directly from the executors: the batch is first written in parallel to a
 staging table the call creates, and one transaction then merges it into the
 target (MERGE on the key) or replaces the target's contents. A replayed
@@ -18,11 +18,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.sources.tables import PROFILE_FIELDS, ddl
+from payrisk.sources.tables import PROFILE_FIELDS, SCORE_FIELDS, ddl
 
 PROFILES = "USER_STATISTICS"
 SCORES = "FRAUD_VELOCITY_WINDOWS"
@@ -53,10 +54,25 @@ PROFILE_TABLE_DDL = """(
   PRIMARY KEY ("user_id"))"""
 
 
+#: Slices whose rows the database counts in one query when a read is cut into ranges.
+SLICES = 64
+
+
 class MissingTable(Exception):
     pass
 
 
+def _value(text: str | None) -> int | datetime | None:
+    """A whole number or a timestamp as the database writes it."""
+    if text is None:
+        return None
+    return int(text) if text.lstrip("-").isdigit() else datetime.fromisoformat(text)
+
+
+def _literal(value: int | datetime) -> str:
+    return str(value) if isinstance(value, int) else f"{{ts '{value}'}}"
+
+
 @dataclass
 class JdbcDatabase:
     url: str
@@ -114,41 +130,69 @@ class JdbcDatabase:
         if not self.table_exists(spark, table):
             self.execute(spark, f"CREATE TABLE {table} {ddl}")
 
+    def _row(self, spark: SparkSession, query: str) -> list[str | None]:
+        """The only row of a query, as text."""
+        conn = self._connect(spark)
+        try:
+            found = conn.createStatement().executeQuery(query)
+            found.next()
+            return [found.getString(i + 1) for i in range(found.getMetaData().getColumnCount())]
+        finally:
+            conn.close()
+
     # ---- reads
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, table, properties=self.properties())
 
     def read_partitioned(
-        self, spark: SparkSession, table: str, column: str = "user_id", num_partitions: int = 8
+        self, spark: SparkSession, table: str, column: str = "user_id", num_partitions: int = 8, then: str | None = None
     ) -> DataFrame:
-        """Reads a table in num_partitions parallel ranges of `column`.
+        """Reads a table in parallel ranges of `column`, none of which holds more than
+        its share of the rows, 1 / num_partitions. A busier key is cut into ranges
+        of `then`, if given. Both are whole numbers or timestamps.
 
-        The bounds come from one MIN/MAX query; the first and last ranges are
-        open, so rows outside the bounds are still read. A missing table
-        raises MissingTable; every other failure propagates.
+        Rows that arrive in the meantime fall into one of the ranges too. A missing
+        table raises MissingTable; every other failure propagates.
         """
         if not self.table_exists(spark, table):
             raise MissingTable(table)
-        bounds = (
-            spark.read.format("jdbc")
-            .options(url=self.url, query=f'SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {table}')
-            .options(**self.properties())
-            .load()
-            .first()
-        )
-        lo, hi = (bounds[0], bounds[1]) if bounds else (None, None)
-        if lo is None or hi is None or lo == hi or num_partitions <= 1:
+        rows = int(self._row(spark, f"SELECT COUNT(*) FROM {table}")[0])
+        if not rows or num_partitions <= 1:
             return self.read(spark, table)
-        return spark.read.jdbc(
-            self.url,
-            table,
-            column=column,
-            lowerBound=int(lo),
-            upperBound=int(hi) + 1,
-            numPartitions=num_partitions,
-            properties=self.properties(),
-        )
+        columns = [column, then] if then else [column]
+        ranges = self._ranges(spark, table, "1 = 1", columns, -(-rows // num_partitions))
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self.properties())
+
+    def _ranges(self, spark: SparkSession, table: str, within: str, columns: list[str], most: int) -> list[str]:
+        """Conditions that cut the rows of `within` into ranges of at most `most` rows,
+        as far as the columns tell them apart. Each row meets exactly one.
+
+        The database counts the rows of equal slices; thin neighbours are joined
+        and thick slices are cut again."""
+        name = f'"{columns[0]}"'
+        low, high = map(_value, self._row(spark, f"SELECT MIN({name}), MAX({name}) FROM {table} WHERE {within}"))
+        if low == high:
+            return self._ranges(spark, table, within, columns[1:], most) if columns[1:] else [within]
+        edges = sorted({high, *(low + (high - low) * i // SLICES for i in range(1, SLICES))} - {low})
+        above = ", ".join(f"COUNT(CASE WHEN {name} >= {_literal(edge)} THEN 1 END)" for edge in edges)
+        left = [int(n) for n in self._row(spark, f"SELECT COUNT(*), {above} FROM {table} WHERE {within}")] + [0]
+        found, start, held = [], None, 0
+        for edge, rows in zip([None, *edges], (a - b for a, b in zip(left, left[1:]))):
+            if held and held + rows > most:
+                found.append((start, edge, held))
+                start, held = edge, 0
+            held += rows
+        found.append((start, None, held))
+        out = []
+        for start, end, rows in found:
+            part = within
+            if start is not None:
+                part += f" AND {name} >= {_literal(start)}"
+            if end is not None:
+                part += f" AND {name} < {_literal(end)}" if start is not None else f" AND ({name} < {_literal(end)} OR {name} IS NULL)"
+            out += self._ranges(spark, table, part, columns, most) if rows > most else [part]
+        return out
 
     @contextmanager
     def rows_of(self, keys: DataFrame, table: str, parts: int = 8) -> Iterator[DataFrame]:
@@ -213,6 +257,15 @@ class JdbcDatabase:
         finally:
             self.execute(spark, f"DROP TABLE {stage}")
 
+    def delete_keys(self, keys: DataFrame, table: str) -> None:
+        """Deletes the rows with the given keys, in one transaction."""
+        spark, stage = keys.sparkSession, self._stage(keys, self._string_columns(keys))
+        on = " AND ".join(f't."{k}" = s."{k}"' for k in keys.columns)
+        try:
+            self.execute(spark, f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {on})")
+        finally:
+            self.execute(spark, f"DROP TABLE {stage}")
+
     def replace_contents(self, spark: SparkSession, df: DataFrame, table: str) -> None:
         """Replaces all rows of the table in one transaction, keeping the
         table, its key and constraints. df is fully materialised in the
@@ -257,3 +310,9 @@ def profiles_of(rows: DataFrame, db: JdbcDatabase) -> Iterator[DataFrame]:
         return
     with db.rows_of(rows.select(F.col("user_id").cast("bigint")), PROFILES) as found:
         yield typed_profiles(found)
+
+
+def read_scores(spark: SparkSession, db: JdbcDatabase, user_type: str = "bigint", partitions: int = 8) -> DataFrame:
+    """The score table read in parallel ranges of users, and of time for busy users."""
+    df = db.read_partitioned(spark, SCORES, "user_id", partitions, then="window_start")
+    return df.select(*[F.col(c).cast(t if c != "user_id" else user_type).alias(c) for c, t in SCORE_FIELDS])

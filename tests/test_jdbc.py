@@ -4,9 +4,11 @@ transactional replacement, range-partitioned reads and missing tables."""
 import pytest
 from pyspark.sql import functions as F
 
+from payrisk.operators.layout import clustered
 from payrisk.plans import batch, database
 from payrisk.sources import tables
-from payrisk.sources.jdbc import PROFILE_TABLE_DDL, MissingTable, embedded_derby
+from payrisk.sources.archive import archived_scores, move_old_scores
+from payrisk.sources.jdbc import PROFILE_TABLE_DDL, SCORE_TABLE_DDL, SCORES, MissingTable, embedded_derby, read_scores
 
 
 def test_scores_append_twice_inserts_once(spark, data_dir):
@@ -91,6 +93,63 @@ def test_migration_job_fills_the_table_once(spark, data_dir, monkeypatch):
     for _ in range(2):
         out = database.migrate_scores_to_database(spark, f"{data_dir}/sf0.001")
         loaded = out.where("outcome = 'loaded'").drop("outcome")
-        held = database._read_scores(spark, db, "bigint")
+        held = read_scores(spark, db, "bigint")
         assert out.count() == tables.window_scores(spark, f"{data_dir}/sf0.001").count()
         assert held.count() == loaded.count() > 0 and held.exceptAll(loaded).count() == 0
+
+
+def window_scores(spark, users, windows):
+    """A score row for each of the users and one-minute windows."""
+    start = F.timestamp_seconds(F.lit(1_735_689_600) + 60 * F.col("w"))
+    numbers = "1L tx_count, 1D sum_amount, 1D avg_amount, 1D amount_deviation_ratio, 0D velocity_prob, 0D amount_prob, 0D deviation_prob, 0D fraud_probability".split(", ")
+    pairs = spark.createDataFrame([(u,) for u in users], "user_id long").join(spark.range(windows).withColumnRenamed("id", "w"))
+    rows = pairs.withColumn("window_start", start).withColumn("window_end", start + F.expr("INTERVAL 1 MINUTE"))
+    return rows.selectExpr("user_id", "window_start", "window_end", *numbers, "'LOW' risk_level")
+
+
+def test_busy_account_is_read_in_several_ranges(spark):
+    db = embedded_derby()
+    db.create_table(spark, SCORES, SCORE_TABLE_DDL.format(user_type="BIGINT"))
+    scores = window_scores(spark, [10**12], 600).union(window_scores(spark, range(-50, 150), 2))
+    db.insert_new_keys(spark, scores, SCORES, ["user_id", "window_start"])
+    got = read_scores(spark, db, partitions=8)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 125 and got.exceptAll(scores).count() == 0
+    db.execute(spark, f"DELETE FROM {SCORES}")
+    assert read_scores(spark, db).count() == 0
+
+
+def test_stopped_move_to_the_archive_is_completed(spark, tmp_path, monkeypatch):
+    db, archive = embedded_derby(), str(tmp_path / "archive")
+    db.create_table(spark, SCORES, SCORE_TABLE_DDL.format(user_type="BIGINT"))
+    scores = window_scores(spark, range(40), 100)
+    db.insert_new_keys(spark, scores, SCORES, ["user_id", "window_start"])
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(type(db), "delete_keys", stop)
+        with pytest.raises(InterruptedError):
+            move_old_scores(spark, db, archive, "2025-01-01T00:30:00Z", rows_per_file=50)
+    assert read_scores(spark, db).count() == 4000
+    for until, moved in [("00:30", 29 * 40), ("00:30", 29 * 40), ("01:00", 59 * 40)]:
+        move_old_scores(spark, db, archive, f"2025-01-01T{until}:00Z", rows_per_file=50)
+        held = archived_scores(spark, archive)
+        assert held.count() == moved and read_scores(spark, db).count() == 4000 - moved
+        assert held.union(read_scores(spark, db)).exceptAll(scores).count() == 0
+
+
+def test_reads_by_user_and_by_time_skip_most_files(spark, tmp_path):
+    path = str(tmp_path / "scores")
+    scores = window_scores(spark, range(100), 100).union(window_scores(spark, [7], 100))
+    clustered(scores, ["user_id", "window_end"], rows_per_file=100).write.parquet(path)
+    stored = spark.read.parquet(path).withColumn("file", F.input_file_name())
+    assert stored.drop("file").exceptAll(scores).count() == 0 and stored.count() == 10100
+    spans = stored.groupBy("file").agg(
+        *[f(c).alias(f"{n}_{c}") for c in ("user_id", "window_end") for n, f in (("lo", F.min), ("hi", F.max))]
+    )
+    files = spans.count()
+    by_user = spans.where("42 BETWEEN lo_user_id AND hi_user_id").count()
+    by_time = spans.where("TIMESTAMP_SECONDS(1735689600 + 3000) BETWEEN lo_window_end AND hi_window_end").count()
+    assert files > 90 and by_user < files / 4 and by_time < files / 4

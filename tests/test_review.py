@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import ingest, lateness
 from payrisk.operators.ledger import VALUES, payment_ledger
+from payrisk.operators.locations import country_changes
 from payrisk.operators.review import point_in_time_scores, threshold_report
 from payrisk.operators.windows import window_units
 from payrisk.params import DEFAULT
@@ -86,3 +87,22 @@ def test_messages_of_one_broker_time_spread_over_ranges(spark, data_dir):
         lag = got[(r.partition, r.offset)]
         assert lag is None if newest is None else lag == pytest.approx((newest - r.event_time).total_seconds(), abs=1e-6)
         newest = max(newest or r.event_time, r.event_time)
+
+
+def test_country_changes_follow_each_account(spark):
+    # Made-up payments: repeats, cases, spaces, equal times, days without payments.
+    rows = [
+        (1, "2025-01-01 10:00:00", "DE"), (1, "2025-01-01 10:00:00", " de "), (1, "2025-01-01 10:00:00.5", "FR"),
+        (1, "2025-01-03 09:00:00", "fr"), (1, "2025-01-09 09:00:00", "US"), (1, "2025-01-09 08:00:00", None),
+        (1, "2025-01-09 08:30:00", "  "), (2, "2025-01-01 23:59:59", "GB"), (2, "2025-01-02 00:00:00", "IE"),
+        (2, "2025-01-02 00:00:00", "GB"), (3, "1969-12-31 12:00:00", "GB"),
+    ]
+    payments = spark.createDataFrame(rows, "user_id int, event_time string, country string").withColumn(
+        "event_time", F.col("event_time").cast("timestamp")
+    )
+    got = country_changes(payments).selectExpr("user_id", "country", "previous_country", "gap_seconds").collect()
+    day = 86400.0
+    assert sorted(map(tuple, got)) == [
+        (1, "FR", "DE", 0.5), (1, "US", "FR", 6 * day), (2, "IE", "GB", 0.0),
+    ]
+    assert country_changes(payments.limit(0)).count() == 0
