@@ -45,7 +45,7 @@ def locations_over_loads(sketches: DataFrame, loads: list[str]) -> DataFrame:
     return sketches.groupBy("user_id").agg(*each, distinct("country_sketch").alias("distinct_locations"))
 
 
-def country_changes(payments: DataFrame) -> DataFrame:
+def country_changes(payments: DataFrame, tasks: int | None = None) -> DataFrame:
     """Moves of accounts between countries, from payment to payment.
 
     payments: user_id, event_time and country of valid payments. Countries are
@@ -54,16 +54,20 @@ def country_changes(payments: DataFrame) -> DataFrame:
 
     Each day of a user is traced by itself, so no task holds a busy user's whole
     history. The first payment of a day is compared with the last one of the
-    user's previous day with payments.
+    user's previous day with payments. `tasks` says over how many tasks the users'
+    days are spread, by default the session's shuffle partitions.
     """
     country = F.translate(F.trim("country"), ascii_lowercase, ascii_uppercase).alias("country")
     named = payments.select(F.col("user_id").cast("bigint"), "event_time", country).where("country <> ''")
     day = F.floor(F.unix_micros("event_time") / 86_400_000_000)
-    dated = named.withColumn("day", day).repartition("user_id", "day").distinct()
+    parts = [tasks] if tasks else []
+    # Equal rows are neighbours in this order and have one country, so they make no move.
+    dated = named.withColumn("day", day).repartition(*parts, "user_id", "day")
     stay = F.struct("event_time", "country")
     within = Window.partitionBy("user_id", "day").orderBy("event_time", "country")
     same_day = dated.select("user_id", stay.alias("now"), F.lag(stay).over(within).alias("before"))
     days = dated.groupBy("user_id", "day").agg(F.min(stay).alias("now"), F.max(stay).alias("last"))
+    days = days.repartition(*parts, "user_id")
     next_day = days.select("user_id", "now", F.lag("last").over(Window.partitionBy("user_id").orderBy("day")).alias("before"))
     return same_day.unionByName(next_day).where("now.country <> before.country").select(
         "user_id",

@@ -106,3 +106,13 @@ def test_country_changes_follow_each_account(spark):
         (1, "FR", "DE", 0.5), (1, "US", "FR", 6 * day), (2, "IE", "GB", 0.0),
     ]
     assert country_changes(payments.limit(0)).count() == 0
+
+
+def test_country_changes_take_more_tasks_for_more_payments(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    usual = batch.country_changes(spark, folder)
+    monkeypatch.setattr(batch, "HISTORY_ROWS_PER_TASK", 100)
+    rows = tables.row_count(spark, folder, "payments", "payment_messages")
+    spread = batch.country_changes(spark, folder)
+    assert spread.rdd.getNumPartitions() >= rows // 100 > usual.rdd.getNumPartitions()
+    assert spread.count() == usual.count() > 0 and spread.exceptAll(usual).count() == 0
