@@ -279,3 +279,22 @@ def test_live_scores_follow_the_profiles_in_a_database(spark, root):
     scores = db.read(spark, SCORES).collect()
     assert {(r.user_id, r.window_start) for r in scores} == {(1, W("10:00")), (1, W("10:01")), (2, W("10:00"))}
     assert all(r.amount_prob > 0.5 for r in scores)
+
+
+def test_export_watermark_moves_by_steps_not_by_batches(spark, root, monkeypatch):
+    from payrisk.plans import streams
+    from payrisk.sources.tables import PAYMENT_FIELDS, ddl
+
+    # Made-up payments: the third comes after a whole step with later events, the fourth within a step.
+    times = ["10:00:05", "10:10:00", "10:01:00", "10:20:00", "10:30:00", "10:12:00"]
+    rows = [(f"tx{i}", 1, t(at), 5.0, "GBP", "GB", "mobile", "shop", False) for i, at in enumerate(times)]
+    spark.createDataFrame(rows, ddl(PAYMENT_FIELDS)).coalesce(1).write.parquet(f"{root}/payments.parquet")
+    monkeypatch.setattr(streams, "EXPORT_STEP_ROWS", 2)
+    published, publish = [], FileTopic.publish
+    monkeypatch.setattr(FileTopic, "publish", lambda *args: published.append(args) or publish(*args))
+    for batch_rows, batches in ((100, 1), (2, 3)):
+        monkeypatch.setattr(streams, "EXPORT_BATCH_ROWS", batch_rows)
+        got = streams.stream_payment_export_windows(spark, root)
+        assert sorted(r.window_start for r in got.collect()) == [W("10:00"), W("10:10"), W("10:20")]
+        assert len(published) == batches
+        published.clear()
