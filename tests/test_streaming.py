@@ -298,3 +298,12 @@ def test_export_watermark_moves_by_steps_not_by_batches(spark, root, monkeypatch
         assert sorted(r.window_start for r in got.collect()) == [W("10:00"), W("10:10"), W("10:20")]
         assert len(published) == batches
         published.clear()
+
+
+def test_a_batch_of_the_topic_is_spread_over_several_files(spark, root):
+    topic = FileTopic(f"{root}/topic")
+    stored = records(spark, FILES[0] * 20, 0).selectExpr("*", "offset % 2 AS part").coalesce(1)
+    staged = topic.stage(stored, "part")
+    assert topic.read(spark).count() == 0
+    topic.publish(spark, staged, 1)
+    assert topic.read(spark).count() == 40 and len(topic.read(spark).inputFiles()) > 1
